@@ -1,4 +1,4 @@
-"""The index panel: density and volatility gates, log changes, market factor, residuals.
+"""The index panel: top membership, log changes, volatility, market factor, residuals.
 
 All inputs are cells of at most ``top_n`` corridors per scope, so every frame
 here is bounded by ``top_n × months`` rows per scope whatever the size of the
@@ -23,19 +23,49 @@ from pyspark.sql import functions as F
 from tonkm.config import IndexConfig
 
 
-def corridor_density(top_cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Whole-history tonnes per trip of each corridor; null when it has zero trips."""
+def top_members(cells: DataFrame, cfg: IndexConfig = IndexConfig(),
+                by: Sequence[str] = ()) -> DataFrame:
+    """The top corridors of each scope with their rank, trips, density and light flag.
+
+    One aggregation of the cells gives each corridor's whole-history trips and
+    kilograms; the row-number filter keeps the first ``top_n`` by trips (ties by
+    label, ascending by code point) and lets Spark keep only that many per task
+    before the final exchange. A corridor with zero trips has no density and is
+    never light. Output: by…, rank, corridor, trips, density, light.
+    """
+    totals = cells.groupBy(*by, "corridor").agg(
+        F.sum("trips").cast("long").alias("trips"), F.sum("kg").alias("kg"))
+    order = Window.partitionBy(*by).orderBy(F.desc("trips"), F.asc("corridor"))
+    density = F.try_divide(F.col("kg") / 1000, F.col("trips"))
     return (
-        top_cells.groupBy(*by, "corridor")
-        .agg(F.sum("kg").alias("kg"), F.sum("trips").alias("trips"))
-        .select(*by, "corridor", F.try_divide(F.col("kg") / 1000, F.col("trips")).alias("density"))
+        totals.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= cfg.top_n)
+        .select(*by, F.col("rank").cast("int").alias("rank"), "corridor", "trips",
+                density.alias("density"),
+                F.coalesce(density < cfg.min_density, F.lit(False)).alias("light"))
     )
 
 
-def light_corridors(top_cells: DataFrame, cfg: IndexConfig = IndexConfig(),
-                    by: Sequence[str] = ()) -> DataFrame:
-    """Corridors whose whole-history load is under ``min_density`` tonnes per trip."""
-    return corridor_density(top_cells, by).where(F.col("density") < cfg.min_density)
+def scored_changes(grid: DataFrame, cfg: IndexConfig = IndexConfig(),
+                   by: Sequence[str] = ()) -> DataFrame:
+    """Log changes of the grid with each corridor's volatility, the factor and residuals.
+
+    Output: by…, month, corridor, log_change, volatility, volatile, factor,
+    residual. Volatile corridors keep their changes but take no part in the
+    factor and have no residual.
+    """
+    changes = log_changes(grid, by)
+    corridor = Window.partitionBy(*by, "corridor")
+    period = Window.partitionBy(*by, "month")
+    volatility = F.stddev_samp("log_change").over(corridor)
+    volatile = F.coalesce(F.col("volatility") > cfg.max_volatility, F.lit(False))
+    kept_change = F.when(~F.col("volatile"), F.col("log_change"))
+    return (
+        changes.withColumn("volatility", volatility)
+        .withColumn("volatile", volatile)
+        .withColumn("factor", F.median(kept_change).over(period))
+        .withColumn("residual", kept_change - F.col("factor"))
+    )
 
 
 def panel_grid(dense_cells: DataFrame, dense: DataFrame, top_n: int,
@@ -67,35 +97,6 @@ def log_changes(grid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return changes.withColumn("_n", any_change).where(F.col("_n") > 0).drop("_n")
 
 
-def corridor_volatility(changes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Sample standard deviation of each corridor's non-null log changes.
-
-    Null with fewer than two changes.
-    """
-    return changes.groupBy(*by, "corridor").agg(F.stddev_samp("log_change").alias("volatility"))
-
-
-def volatile_corridors(changes: DataFrame, cfg: IndexConfig = IndexConfig(),
-                       by: Sequence[str] = ()) -> DataFrame:
-    """Corridors whose changes vary more than ``max_volatility``."""
-    return corridor_volatility(changes, by).where(F.col("volatility") > cfg.max_volatility)
-
-
-def residuals(kept_changes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Market factor (exact median of the period's non-null changes) and residuals.
-
-    Output: by…, month, corridor, log_change, factor, residual. The factor is
-    null in a period where no kept corridor has a change; an even count
-    averages the middle two.
-    """
-    period = Window.partitionBy(*by, "month")
-    return (
-        kept_changes.withColumn("factor", F.median("log_change").over(period))
-        .withColumn("residual", F.col("log_change") - F.col("factor"))
-        .select(*by, "month", "corridor", "log_change", "factor", "residual")
-    )
-
-
 def market_factor(resid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per period: the market-wide move."""
     return resid.groupBy(*by, "month").agg(F.first("factor").alias("factor"))

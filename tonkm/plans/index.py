@@ -76,23 +76,50 @@ def build_index(rows: DataFrame, cfg: IndexConfig = IndexConfig(),
     return index_from_cells(C.aggregate_cells(rows, by), cfg, by)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage.
+
+    Checkpoints into the session's shared checkpoint folder
+    (``spark.checkpoint.dir``), so a lost executor never recomputes the fact
+    scan behind it; without a configured folder the frame is persisted instead.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+    if sc.getCheckpointDir() is not None:
+        return df.checkpoint(eager=True)
+    return df.persist()
+
+
 def index_from_cells(cells: DataFrame, cfg: IndexConfig = IndexConfig(),
                      by: Sequence[str] = ()) -> CorridorIndex:
+    """The index over (by…, month, corridor) cells.
+
+    Three frames are materialised: the cells (the only fact-sized work happens
+    before them), the membership of the top corridors (at most ``top_n`` rows
+    per scope) and the scored panel (at most ``top_n`` × periods rows per
+    scope). Every query frame is a cheap projection or join of those.
+    """
     by = tuple(by)
-    top = C.top_corridors(cells, cfg.top_n, by)
-    top_cells = C.keep_corridors(cells, top.select(*by, "corridor", "rank"), by)
-    density = P.corridor_density(top_cells, by)
-    light = density.where(F.col("density") < cfg.min_density)
-    dense = C.drop_corridors(top.select(*by, "rank", "corridor"), light, by)
-    dense_cells = C.drop_corridors(top_cells, light, by)
+    cells = materialize(cells)
+    members = materialize(P.top_members(cells, cfg, by))
+    top = members.select(*by, "rank", "corridor", "trips")
+    density = members.select(*by, "corridor", "density")
+    light = members.where(F.col("light")).select(*by, "corridor", "density")
+    dense = members.where(~F.col("light")).select(*by, "rank", "corridor")
+    top_cells = C.keep_corridors(cells, members.select(*by, "corridor", "rank", "light"), by)
+    dense_cells = top_cells.where(~F.col("light")).drop("light")
+    top_cells = top_cells.drop("light")
     grid = P.panel_grid(dense_cells, dense, cfg.top_n, by)
-    changes = P.log_changes(grid, by)
-    volatility = P.corridor_volatility(changes, by)
+    panel = materialize(robust_scores(P.scored_changes(grid, cfg, by), cfg, by))
+    changes = panel.select(*by, "month", "corridor", "log_change")
+    volatility = panel.groupBy(*by, "corridor").agg(F.first("volatility").alias("volatility"))
     volatile = volatility.where(F.col("volatility") > cfg.max_volatility)
     kept = C.drop_corridors(dense, volatile, by)
-    kept_panel = C.drop_corridors(dense_cells, volatile, by)
-    kept_changes = C.drop_corridors(changes, volatile, by)
-    scores = index_score(robust_scores(P.residuals(kept_changes, by), cfg, by), cfg)
+    kept_panel = C.keep_corridors(dense_cells.drop("rank"), kept.select(*by, "corridor"), by)
+    scores = index_score(panel.where(~F.col("volatile")).drop("volatility", "volatile"), cfg)
     return CorridorIndex(cfg, by, cells, top, top_cells, density, light, dense, dense_cells,
                          changes, volatility, volatile, kept, kept_panel, scores)
 

@@ -15,6 +15,8 @@ from tonkm.operators import facts as FX
 from tonkm.operators.cells import aggregate_cells
 from tonkm.operators.panel import market_factor
 from tonkm.operators.panel import rate_matrix as wide_rates
+from tonkm.operators import profile as PR
+from tonkm.plans import cycle as CY
 from tonkm.plans import index as IX
 from tonkm.sources.tables import freight_extract
 
@@ -161,3 +163,31 @@ def index_document(spark: SparkSession, tables_dir: str, cfg: IndexConfig = Inde
     """The index document of the last panel period: month and JSON text."""
     docs = IX.index_document(corridor_index(spark, tables_dir, cfg))
     return docs.select("month", IX.document_json("document").alias("body"))
+
+
+def route_series(spark: SparkSession, tables_dir: str, pattern: str = "SERENA.*SANTA FE",
+                 cfg: IndexConfig = IndexConfig()) -> DataFrame:
+    """Monthly rate and trips of one route chosen by pattern, pooled over matching rows."""
+    return PR.route_series(_rows(spark, tables_dir, cfg), pattern)
+
+
+def route_distance_check(spark: SparkSession, tables_dir: str, cfg: IndexConfig = IndexConfig()) -> DataFrame:
+    """Whether each corridor's route distance is constant, as the rate formula assumes."""
+    return PR.route_distance_check(_rows(spark, tables_dir, cfg))
+
+
+def density_quartiles(spark: SparkSession, tables_dir: str, cfg: IndexConfig = IndexConfig()) -> DataFrame:
+    """Approximate quartiles of per-line tonnes per trip of each top corridor."""
+    rows = _rows(spark, tables_dir, cfg)
+    ix = IX.build_index(rows, cfg)
+    return PR.density_quartiles(rows, ix.top)
+
+
+def index_backfill(spark: SparkSession, tables_dir: str, cfg: IndexConfig = IndexConfig()) -> DataFrame:
+    """The index snapshot restated at every month, from extracts up to that month."""
+    return CY.index_backfill(freight_extract(spark, tables_dir), cfg)
+
+
+def membership_changes(spark: SparkSession, tables_dir: str, cfg: IndexConfig = IndexConfig()) -> DataFrame:
+    """Corridors entering or leaving the published index between restated months."""
+    return CY.membership_changes(CY.index_backfill(freight_extract(spark, tables_dir), cfg))

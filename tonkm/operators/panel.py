@@ -53,17 +53,24 @@ def scored_changes(grid: DataFrame, cfg: IndexConfig = IndexConfig(),
     Output: by…, month, corridor, log_change, volatility, volatile, factor,
     residual. Volatile corridors keep their changes but take no part in the
     factor and have no residual.
+
+    Two passes: one partitioned by corridor (the change and the volatility,
+    which ignores the all-null periods dropped next) and one partitioned by
+    period (dropping periods without any change, and the factor).
     """
-    changes = log_changes(grid, by)
     corridor = Window.partitionBy(*by, "corridor")
     period = Window.partitionBy(*by, "month")
-    volatility = F.stddev_samp("log_change").over(corridor)
+    log_rate = F.when(F.col("rate") > 0, F.ln("rate"))
+    change = log_rate - F.lag(log_rate).over(corridor.orderBy("month"))
     volatile = F.coalesce(F.col("volatility") > cfg.max_volatility, F.lit(False))
     kept_change = F.when(~F.col("volatile"), F.col("log_change"))
     return (
-        changes.withColumn("volatility", volatility)
+        grid.select(*by, "month", "corridor", change.alias("log_change"))
+        .withColumn("volatility", F.stddev_samp("log_change").over(corridor))
         .withColumn("volatile", volatile)
+        .withColumn("_n", F.count("log_change").over(period))
         .withColumn("factor", F.median(kept_change).over(period))
+        .where(F.col("_n") > 0).drop("_n")
         .withColumn("residual", kept_change - F.col("factor"))
     )
 

@@ -22,7 +22,7 @@ facts are scanned once per query).
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,25 +34,93 @@ from tonkm.operators import panel as P
 from tonkm.operators.robust import index_score, robust_scores
 
 
-@dataclass(frozen=True)
 class CorridorIndex:
-    """The frames of one index computation; all lazy."""
-
-    cfg: IndexConfig
-    by: tuple[str, ...]
-    cells: DataFrame        # every corridor's cells
-    top: DataFrame          # by…, rank, corridor, trips
-    top_cells: DataFrame    # cells of top corridors, with rank
-    density: DataFrame      # by…, corridor, density (every top corridor)
-    light: DataFrame        # by…, corridor, density
-    dense: DataFrame        # by…, rank, corridor (top, not light)
-    dense_cells: DataFrame
-    changes: DataFrame      # by…, month, corridor, log_change
-    volatility: DataFrame   # by…, corridor, volatility
-    volatile: DataFrame     # by…, corridor, volatility
-    kept: DataFrame         # by…, rank, corridor (top, not light, not volatile)
-    kept_panel: DataFrame   # cells of kept corridors
-    scores: DataFrame       # residual rows with medians, MADs and scores
+    """The frames of one index computation.
+
+    Three frames are materialised, each on first use: the cells (the only
+    fact-sized work happens before them), the membership of the top corridors
+    (at most ``top_n`` rows per scope) and the scored panel (at most ``top_n``
+    × periods rows per scope). Every other frame is a projection or a small
+    join of those, so a query pays only for the stages it needs.
+    """
+
+    def __init__(self, cells: DataFrame, cfg: IndexConfig, by: Sequence[str] = ()):
+        self.cfg = cfg
+        self.by = tuple(by)
+        self._raw_cells = cells
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        """Every corridor's (by…, month, corridor) cells."""
+        return materialize(self._raw_cells)
+
+    @cached_property
+    def members(self) -> DataFrame:
+        """by…, rank, corridor, trips, density, light of the top corridors."""
+        return materialize(P.top_members(self.cells, self.cfg, self.by))
+
+    @property
+    def top(self) -> DataFrame:
+        return self.members.select(*self.by, "rank", "corridor", "trips")
+
+    @property
+    def density(self) -> DataFrame:
+        return self.members.select(*self.by, "corridor", "density")
+
+    @property
+    def light(self) -> DataFrame:
+        return self.members.where(F.col("light")).select(*self.by, "corridor", "density")
+
+    @property
+    def dense(self) -> DataFrame:
+        return self.members.where(~F.col("light")).select(*self.by, "rank", "corridor")
+
+    def _flagged_cells(self) -> DataFrame:
+        flags = self.members.select(*self.by, "corridor", "rank", "light")
+        return C.keep_corridors(self.cells, flags, self.by)
+
+    @property
+    def top_cells(self) -> DataFrame:
+        """Cells of the top corridors, with their rank."""
+        return self._flagged_cells().drop("light")
+
+    @property
+    def dense_cells(self) -> DataFrame:
+        """Cells of the top corridors that are not light, with their rank."""
+        return self._flagged_cells().where(~F.col("light")).drop("light")
+
+    @cached_property
+    def panel(self) -> DataFrame:
+        """Every dense corridor's changes, volatility, factor, residual and scores."""
+        grid = P.panel_grid(self.dense_cells, self.dense, self.cfg.top_n, self.by)
+        return materialize(robust_scores(P.scored_changes(grid, self.cfg, self.by), self.cfg, self.by))
+
+    @property
+    def changes(self) -> DataFrame:
+        return self.panel.select(*self.by, "month", "corridor", "log_change")
+
+    @property
+    def volatility(self) -> DataFrame:
+        return self.panel.groupBy(*self.by, "corridor").agg(F.first("volatility").alias("volatility"))
+
+    @property
+    def volatile(self) -> DataFrame:
+        return self.volatility.where(F.col("volatility") > self.cfg.max_volatility)
+
+    @property
+    def kept(self) -> DataFrame:
+        """by…, rank, corridor: top, not light, not volatile."""
+        return C.drop_corridors(self.dense, self.volatile, self.by)
+
+    @property
+    def kept_panel(self) -> DataFrame:
+        """Cells of kept corridors."""
+        return C.keep_corridors(self.dense_cells.drop("rank"), self.kept.select(*self.by, "corridor"), self.by)
+
+    @property
+    def scores(self) -> DataFrame:
+        """Residual rows of kept corridors with medians, MADs and scores."""
+        return index_score(self.panel.where(~F.col("volatile")).drop("volatility", "volatile"), self.cfg)
 
     def history(self) -> DataFrame:
         """Every kept cell with its change, factor, residual and score."""
@@ -95,33 +163,8 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def index_from_cells(cells: DataFrame, cfg: IndexConfig = IndexConfig(),
                      by: Sequence[str] = ()) -> CorridorIndex:
-    """The index over (by…, month, corridor) cells.
-
-    Three frames are materialised: the cells (the only fact-sized work happens
-    before them), the membership of the top corridors (at most ``top_n`` rows
-    per scope) and the scored panel (at most ``top_n`` × periods rows per
-    scope). Every query frame is a cheap projection or join of those.
-    """
-    by = tuple(by)
-    cells = materialize(cells)
-    members = materialize(P.top_members(cells, cfg, by))
-    top = members.select(*by, "rank", "corridor", "trips")
-    density = members.select(*by, "corridor", "density")
-    light = members.where(F.col("light")).select(*by, "corridor", "density")
-    dense = members.where(~F.col("light")).select(*by, "rank", "corridor")
-    top_cells = C.keep_corridors(cells, members.select(*by, "corridor", "rank", "light"), by)
-    dense_cells = top_cells.where(~F.col("light")).drop("light")
-    top_cells = top_cells.drop("light")
-    grid = P.panel_grid(dense_cells, dense, cfg.top_n, by)
-    panel = materialize(robust_scores(P.scored_changes(grid, cfg, by), cfg, by))
-    changes = panel.select(*by, "month", "corridor", "log_change")
-    volatility = panel.groupBy(*by, "corridor").agg(F.first("volatility").alias("volatility"))
-    volatile = volatility.where(F.col("volatility") > cfg.max_volatility)
-    kept = C.drop_corridors(dense, volatile, by)
-    kept_panel = C.keep_corridors(dense_cells.drop("rank"), kept.select(*by, "corridor"), by)
-    scores = index_score(panel.where(~F.col("volatile")).drop("volatility", "volatile"), cfg)
-    return CorridorIndex(cfg, by, cells, top, top_cells, density, light, dense, dense_cells,
-                         changes, volatility, volatile, kept, kept_panel, scores)
+    """The index over (by…, month, corridor) cells."""
+    return CorridorIndex(cells, cfg, by)
 
 
 def attach(df: DataFrame, small: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -111,7 +111,7 @@ def rate_matrix(spark: SparkSession, tables_dir: str, cfg: IndexConfig = IndexCo
 
 def market_factor_query(spark: SparkSession, tables_dir: str, cfg: IndexConfig = IndexConfig()) -> DataFrame:
     """The market-wide move per period: median log change across kept corridors."""
-    return market_factor(corridor_index(spark, tables_dir, cfg).scores).select("month", "factor")
+    return market_factor(corridor_index(spark, tables_dir, cfg).panel).select("month", "factor")
 
 
 def residuals(spark: SparkSession, tables_dir: str, cfg: IndexConfig = IndexConfig()) -> DataFrame:

@@ -61,7 +61,10 @@ vol AS (SELECT corridor, stddev_samp(log_change) AS volatility FROM changes GROU
 volatile AS (SELECT corridor, volatility FROM vol WHERE volatility > 0.20),
 kept AS (SELECT rank, corridor FROM dense WHERE corridor NOT IN (SELECT corridor FROM volatile)),
 kept_changes AS (SELECT * FROM changes WHERE corridor IN (SELECT corridor FROM kept)),
-factor AS (SELECT month, median(log_change) AS factor FROM kept_changes GROUP BY month),
+factor AS (
+  SELECT month, median(CASE WHEN corridor IN (SELECT corridor FROM kept) THEN log_change END) AS factor
+  FROM changes GROUP BY month
+),
 resid AS (
   SELECT k.month, k.corridor, k.log_change, f.factor, k.log_change - f.factor AS residual
   FROM kept_changes k JOIN factor f USING (month)
@@ -135,9 +138,7 @@ VOLATILE_CORRIDORS_SQL = INDEX_CHAIN_SQL + "SELECT corridor, volatility FROM vol
 
 KEPT_PANEL_SQL = INDEX_CHAIN_SQL + "SELECT month, corridor, rate, trips, kg FROM kept_panel"
 
-MARKET_FACTOR_SQL = INDEX_CHAIN_SQL + """
-SELECT DISTINCT month, factor FROM resid
-"""
+MARKET_FACTOR_SQL = INDEX_CHAIN_SQL + "SELECT month, factor FROM factor"
 
 RESIDUALS_SQL = INDEX_CHAIN_SQL + \
     "SELECT month, corridor, log_change, factor, residual FROM resid"

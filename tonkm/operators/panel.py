@@ -84,7 +84,7 @@ def panel_grid(dense_cells: DataFrame, dense: DataFrame, top_n: int,
     corridors and names the columns back.
     """
     slots = list(range(1, top_n + 1))
-    wide = dense_cells.groupBy(*by, "month").pivot("rank", slots).agg(F.first("rate"))
+    wide = dense_cells.groupBy(*by, "month").pivot("rank", slots).agg(F.max("rate"))
     long = wide.unpivot([*by, "month"], [str(s) for s in slots], "slot", "rate") \
         .withColumn("rank", F.col("slot").cast("int")).drop("slot")
     return long.join(F.broadcast(dense.select(*by, "rank", "corridor")), [*by, "rank"], "inner")
@@ -105,8 +105,8 @@ def log_changes(grid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def market_factor(resid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per period: the market-wide move."""
-    return resid.groupBy(*by, "month").agg(F.first("factor").alias("factor"))
+    """One row per period: the market-wide move (the same on every row of a period)."""
+    return resid.groupBy(*by, "month").agg(F.max("factor").alias("factor"))
 
 
 def rate_matrix(kept_panel: DataFrame, corridors: Sequence[str]) -> DataFrame:
@@ -116,6 +116,6 @@ def rate_matrix(kept_panel: DataFrame, corridors: Sequence[str]) -> DataFrame:
     needs no extra pass to find its columns.
     """
     return (
-        kept_panel.groupBy("month").pivot("corridor", list(corridors)).agg(F.first("rate"))
+        kept_panel.groupBy("month").pivot("corridor", list(corridors)).agg(F.max("rate"))
         .orderBy("month")
     )

@@ -31,9 +31,13 @@ from tonkm.sources.workspace import path_exists
 CUT = "as_of"
 
 
-def cells_by_cut(cells: DataFrame) -> DataFrame:
-    """Every cell once per cut at or after its month; cuts are the months present."""
-    months = cells.agg(F.array_sort(F.collect_set("month")).alias("m")).select("m").scalar()
+def cells_by_cut(cells: DataFrame, facts: DataFrame) -> DataFrame:
+    """Every cell once per cut at or after its month; the cuts are the facts' months.
+
+    The list of months is one small aggregate over the (pruned) month column,
+    brought in as a scalar; a month without eligible rows is still a cut.
+    """
+    months = facts.agg(F.array_sort(F.collect_set("month")).alias("m")).select("m").scalar()
     with_cuts = cells.select("*", months.alias("_cuts"))
     return with_cuts.select(F.explode(F.filter("_cuts", lambda a: a >= F.col("month"))).alias(CUT),
                             *cells.columns)
@@ -47,7 +51,7 @@ def index_backfill(facts: DataFrame, cfg: IndexConfig = IndexConfig()) -> DataFr
     period gives no rows.
     """
     cells = IX.materialize(aggregate_cells(FX.corridor_rows(facts, cfg)))
-    ix = IX.index_from_cells(cells_by_cut(cells), cfg, (CUT,))
+    ix = IX.index_from_cells(cells_by_cut(cells, facts), cfg, (CUT,))
     return IX.latest_snapshot(ix)
 
 

@@ -101,7 +101,7 @@ class CorridorIndex:
 
     @property
     def volatility(self) -> DataFrame:
-        return self.panel.groupBy(*self.by, "corridor").agg(F.first("volatility").alias("volatility"))
+        return self.panel.groupBy(*self.by, "corridor").agg(F.max("volatility").alias("volatility"))
 
     @property
     def volatile(self) -> DataFrame:
@@ -208,7 +208,7 @@ def latest_snapshot(ix: CorridorIndex) -> DataFrame:
 def snapshot_factor(ix: CorridorIndex) -> DataFrame:
     """by…, factor_pct: the market factor of the last panel period, rounded to 1 place."""
     by = ix.by
-    factor = P.market_factor(ix.scores, by)
+    factor = P.market_factor(ix.panel, by)
     last = ix.last_period().withColumnRenamed("period", "month")
     return last.join(factor, [*by, "month"], "left") \
         .select(*by, round_exact(F.col("factor") * 100, 1).alias("factor_pct"))

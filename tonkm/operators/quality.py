@@ -36,12 +36,15 @@ def _key(h: str) -> str:
     return h.lower()
 
 
-def file_stats(decoded: DataFrame, accepted: DataFrame) -> DataFrame:
-    """One row per accepted file with every count the checks need.
+COUNT_COLUMNS = ("rows", *[f"{p}_{m}" for m in MEASURE_HEADERS for p in ("bad", "neg")],
+                 "mismatched", "blank_labels")
 
-    ``decoded`` comes from :func:`tonkm.sources.workbooks.decode_rows`;
-    ``accepted`` lists file_name, file_month, headers. Output: file_name,
-    file_month, headers, missing, rows, bad_<m>, neg_<m>, mismatched, blank_labels.
+
+def cell_counts(decoded: DataFrame) -> DataFrame:
+    """Per file, every count the checks need: file_name, file_month, then COUNT_COLUMNS.
+
+    All counts are additive, so counts of disjoint row sets (such as the
+    micro-batches of a stream) add up to the counts of their union.
     """
     month_text = F.lpad(F.col("file_month").cast("string"), 6, "0")
     aggs = [F.count(F.lit(1)).alias("rows")]
@@ -51,12 +54,35 @@ def file_stats(decoded: DataFrame, accepted: DataFrame) -> DataFrame:
     aggs.append(F.count_if(~F.coalesce(F.trim(_key(MONTH_HEADER)) == month_text, F.lit(False)))
                 .alias("mismatched"))
     aggs.append(F.count_if(is_blank(_key(LABEL_HEADER))).alias("blank_labels"))
-    stats = decoded.groupBy("file_name", "file_month").agg(*aggs).drop("file_month")
-    counted = [c for c in stats.columns if c != "file_name"]
+    return decoded.groupBy("file_name", "file_month").agg(*aggs).select("file_name", "file_month", *COUNT_COLUMNS)
+
+
+def add_counts(counts: DataFrame) -> DataFrame:
+    """Sum partial counts of the same file."""
+    return counts.groupBy("file_name", "file_month").agg(
+        *[F.sum(c).alias(c) for c in COUNT_COLUMNS])
+
+
+def stats_from_counts(counts: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Join per-file counts to the accepted files (a file without rows counts zeros).
+
+    Output: file_name, file_month, headers, missing, then COUNT_COLUMNS.
+    """
     missing = F.array_sort(F.array_except(F.array(*[F.lit(h) for h in REQUIRED_HEADERS]), F.col("headers")))
-    return accepted.select("file_name", "file_month", "headers").join(stats, "file_name", "left").select(
-        "file_name", "file_month", "headers", missing.alias("missing"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counted])
+    return accepted.select("file_name", "file_month", "headers") \
+        .join(counts.drop("file_month"), "file_name", "left").select(
+            "file_name", "file_month", "headers", missing.alias("missing"),
+            *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in COUNT_COLUMNS])
+
+
+def file_stats(decoded: DataFrame, accepted: DataFrame) -> DataFrame:
+    """One row per accepted file with every count the checks need.
+
+    ``decoded`` comes from :func:`tonkm.sources.workbooks.decode_rows`;
+    ``accepted`` lists file_name, file_month, headers. Output: file_name,
+    file_month, headers, missing, rows, bad_<m>, neg_<m>, mismatched, blank_labels.
+    """
+    return stats_from_counts(cell_counts(decoded), accepted)
 
 
 def _has(header: str) -> Column:

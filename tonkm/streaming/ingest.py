@@ -9,10 +9,13 @@ rewrites the same rows instead of adding them, and the checkpoint records
 which source files each batch covered. Restarting with the same checkpoint
 resumes after the last committed batch.
 
-When the available input is exhausted (``availableNow``), the staged rows are
-checked exactly as the monthly ingest checks a month, and every month that
-passes is published to the extract table by dynamic partition overwrite, so a
-rerun republishes the same rows rather than appending them twice.
+Each micro-batch also writes its per-file check counts (row count, bad and
+negative cells per measure, mismatched months, blank labels) under the same
+batch id. The counts are additive, so when the available input is exhausted
+(``availableNow``) the checks read only these small rows, exactly as the
+monthly ingest checks a month, and every month that passes is published to the
+extract table by dynamic partition overwrite, so a rerun republishes the same
+rows rather than appending them twice.
 """
 
 from __future__ import annotations
@@ -42,7 +45,10 @@ def stage_rows(spark: SparkSession, source: str, files: DataFrame, done_facts: D
     decoded = W.decode_rows(reader.parquet(source), F.broadcast(positions))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{staging}/batch={batch_id}")
+        batch.persist()
+        batch.write.mode("overwrite").parquet(f"{staging}/rows/batch={batch_id}")
+        Q.cell_counts(batch).write.mode("overwrite").parquet(f"{staging}/counts/batch={batch_id}")
+        batch.unpersist()
 
     query = (
         decoded.writeStream.foreachBatch(write_batch)
@@ -55,15 +61,24 @@ def stage_rows(spark: SparkSession, source: str, files: DataFrame, done_facts: D
 
 def staged_rows(spark: SparkSession, staging: str) -> DataFrame:
     """Every staged decoded row, each once (replayed batches overwrite their folder)."""
-    return spark.read.parquet(staging).drop("batch")
+    return spark.read.parquet(f"{staging}/rows").drop("batch")
+
+
+def staged_counts(spark: SparkSession, staging: str) -> DataFrame:
+    """Check counts per file, summed over the staged micro-batches."""
+    return Q.add_counts(spark.read.parquet(f"{staging}/counts").drop("batch"))
 
 
 def publish(spark: SparkSession, files: DataFrame, done_facts: DataFrame | None, staging: str,
             extract_path: str, cfg: IngestConfig = IngestConfig()) -> DataFrame:
-    """Check staged months and publish the valid ones; return their typed rows with row_id."""
+    """Check staged months and publish the valid ones; return their typed rows with row_id.
+
+    The checks read only the per-batch counts; staged rows are read for the
+    months that pass.
+    """
     decoded = staged_rows(spark, staging)
     pending = pending_files(files, done_facts, cfg)
-    stats = Q.file_stats(decoded, pending)
+    stats = Q.stats_from_counts(staged_counts(spark, staging), pending)
     status = Q.ingest_status(stats, cfg)
     valid = status.where(F.col("status") == "written").select(F.col("month").alias("file_month"))
     typed = W.typed_rows(decoded.join(F.broadcast(valid), "file_month", "left_semi"))

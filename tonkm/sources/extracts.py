@@ -40,6 +40,26 @@ def read_extracts(spark: SparkSession, path: str) -> DataFrame:
     return conform_extract(df)
 
 
+def read_extract_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Extract files written by other tools, whose inferred types may differ by month.
+
+    A Parquet column stored as integers cannot be read as double, so files are
+    grouped by their own schema (read from the footers only), each group is read
+    with its schema and cast to the contract, and the groups are unioned by
+    name; a column a file lacks is null. Repeated rows are kept.
+    """
+    if not paths:
+        raise RuntimeError("there are no extract files to read")
+    groups: dict[str, list[str]] = {}
+    for p in paths:
+        groups.setdefault(spark.read.parquet(p).schema.json(), []).append(p)
+    frames = [conform_extract(spark.read.parquet(*group)) for group in groups.values()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def extract_months(facts: DataFrame) -> DataFrame:
     """Distinct months that already have extract rows."""
     return facts.select("month").where(F.col("month").isNotNull()).distinct()

@@ -33,6 +33,8 @@ CASES = [
     (Q.extract_coverage, XS.EXTRACT_COVERAGE_SQL),
     (X.route_series, XS.ROUTE_SERIES_SQL),
     (X.route_distance_check, XS.ROUTE_DISTANCE_CHECK_SQL),
+    (X.place_spellings, XS.PLACE_SPELLINGS_SQL),
+    (X.corridor_distance_modes, XS.CORRIDOR_DISTANCE_MODES_SQL),
 ]
 
 

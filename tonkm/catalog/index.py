@@ -191,3 +191,13 @@ def index_backfill(spark: SparkSession, tables_dir: str, cfg: IndexConfig = Inde
 def membership_changes(spark: SparkSession, tables_dir: str, cfg: IndexConfig = IndexConfig()) -> DataFrame:
     """Corridors entering or leaving the published index between restated months."""
     return CY.membership_changes(CY.index_backfill(freight_extract(spark, tables_dir), cfg))
+
+
+def place_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Municipality codes registered under more than one name spelling in the extracts."""
+    return PR.place_spellings(freight_extract(spark, tables_dir))
+
+
+def corridor_distance_modes(spark: SparkSession, tables_dir: str, cfg: IndexConfig = IndexConfig()) -> DataFrame:
+    """Each corridor's usual route distance and how many eligible rows depart from it."""
+    return PR.corridor_distance_modes(_rows(spark, tables_dir, cfg))

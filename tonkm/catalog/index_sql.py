@@ -201,3 +201,21 @@ SELECT count(*)::BIGINT AS rows, count(DISTINCT month)::BIGINT AS months,
   substr(max(month)::VARCHAR, 1, 4) || '-' || substr(max(month)::VARCHAR, 5, 2) AS last_month
 FROM freight_extract
 """
+
+PLACE_SPELLINGS_SQL = """
+WITH ends AS (
+  SELECT origin_code AS code, origin_name AS name FROM freight_extract
+  UNION ALL SELECT dest_code, dest_name FROM freight_extract
+),
+named AS (SELECT code, name, count(*) AS n FROM ends WHERE code IS NOT NULL AND name IS NOT NULL GROUP BY ALL)
+SELECT code, count(*)::BIGINT AS spellings, list_sort(list(name)) AS names, sum(n)::BIGINT AS mentions
+FROM named GROUP BY code HAVING count(*) > 1
+"""
+
+CORRIDOR_DISTANCE_MODES_SQL = INDEX_CHAIN_SQL + """
+, per_km AS (SELECT corridor, km, count(*) AS n FROM erows WHERE km IS NOT NULL GROUP BY corridor, km)
+SELECT corridor, km AS usual_km, (sum(n) OVER (PARTITION BY corridor))::BIGINT AS rows,
+       ((sum(n) OVER (PARTITION BY corridor)) - n)::BIGINT AS off_rows
+FROM per_km
+QUALIFY row_number() OVER (PARTITION BY corridor ORDER BY n DESC, km) = 1
+"""

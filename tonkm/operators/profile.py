@@ -3,7 +3,7 @@ one route's series, route-distance and load checks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonkm.config import IngestConfig
@@ -94,3 +94,39 @@ def density_quartiles(rows: DataFrame, top: DataFrame, accuracy: int = 10_000) -
     q = F.percentile_approx("t", [0.25, 0.5, 0.75], accuracy)
     return values.groupBy("corridor").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "corridor", "n", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"))
+
+
+def place_spellings(facts: DataFrame) -> DataFrame:
+    """Municipality codes registered under more than one name spelling.
+
+    Corridors are keyed by names, so every extra spelling splits a corridor.
+    Both ends of every row count. Output: code, spellings, names (sorted by
+    code point), mentions (row ends naming the code).
+    """
+    ends = facts.select(F.col("origin_code").alias("code"), F.col("origin_name").alias("name")) \
+        .unionByName(facts.select(F.col("dest_code").alias("code"), F.col("dest_name").alias("name"))) \
+        .where(F.col("code").isNotNull() & F.col("name").isNotNull())
+    per_name = ends.groupBy("code", "name").agg(F.count(F.lit(1)).alias("n"))
+    return per_name.groupBy("code").agg(
+        F.count(F.lit(1)).alias("spellings"), F.array_sort(F.collect_list("name")).alias("names"),
+        F.sum("n").alias("mentions"),
+    ).where(F.col("spellings") > 1)
+
+
+def corridor_distance_modes(rows: DataFrame) -> DataFrame:
+    """Each corridor's usual route distance and the rows that depart from it.
+
+    The usual distance is the km value on most of the corridor's rows (ties:
+    the shorter). Counting rows per (corridor, km) first keeps a busy corridor
+    to a handful of partial rows per task. Output: corridor, usual_km, rows,
+    off_rows.
+    """
+    counts = rows.where(F.col("km").isNotNull()).groupBy("corridor", "km").agg(F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("corridor").orderBy(F.desc("n"), F.asc("km"))
+    total = Window.partitionBy("corridor")
+    return (
+        counts.withColumn("_rank", F.row_number().over(order))
+        .withColumn("rows", F.sum("n").over(total))
+        .where(F.col("_rank") == 1)
+        .select("corridor", F.col("km").alias("usual_km"), "rows", (F.col("rows") - F.col("n")).alias("off_rows"))
+    )

@@ -15,9 +15,11 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app: str = "tonkm", master: str | None = None, checkpoint_dir: str | None = None,
-                  shuffle_partitions: int | None = None, max_partition_bytes: str = "512m") -> SparkSession:
+                  shuffle_partitions: int | None = None, max_partition_bytes: str = "512m",
+                  ui: bool = False) -> SparkSession:
     builder = (
         SparkSession.builder.appName(app)
+        .config("spark.ui.enabled", "true" if ui else "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -1,7 +1,8 @@
 """Index queries over a table folder holding ``freight_extract``.
 
 Each function takes ``(spark, tables_dir)`` plus optional parameters and
-returns a lazy DataFrame; nothing is collected to the driver.
+returns a lazy DataFrame. Only lists bounded by a parameter (at most ``top_n``
+corridor names) are ever brought to the driver.
 """
 
 from __future__ import annotations

@@ -30,6 +30,7 @@ CASES = [
     (Q.corridor_index_history, S.CORRIDOR_INDEX_HISTORY_SQL),
     (Q.latest_snapshot, S.LATEST_SNAPSHOT_SQL),
     (Q.corridor_status, S.CORRIDOR_STATUS_SQL),
+    (Q.market_index_level, S.MARKET_INDEX_LEVEL_SQL),
 ]
 
 

@@ -15,6 +15,7 @@ from tonkm.functions.numbers import round_exact
 from tonkm.operators import facts as FX
 from tonkm.operators.cells import aggregate_cells
 from tonkm.operators.panel import market_factor
+from tonkm.operators.panel import market_index_level as index_level
 from tonkm.operators.panel import rate_matrix as wide_rates
 from tonkm.operators import profile as PR
 from tonkm.plans import cycle as CY
@@ -202,3 +203,8 @@ def place_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corridor_distance_modes(spark: SparkSession, tables_dir: str, cfg: IndexConfig = IndexConfig()) -> DataFrame:
     """Each corridor's usual route distance and how many eligible rows depart from it."""
     return PR.corridor_distance_modes(_rows(spark, tables_dir, cfg))
+
+
+def market_index_level(spark: SparkSession, tables_dir: str, cfg: IndexConfig = IndexConfig()) -> DataFrame:
+    """The market-wide move chained into an index level, 100 before the first change."""
+    return index_level(market_factor(corridor_index(spark, tables_dir, cfg).panel))

@@ -219,3 +219,10 @@ SELECT corridor, km AS usual_km, (sum(n) OVER (PARTITION BY corridor))::BIGINT A
 FROM per_km
 QUALIFY row_number() OVER (PARTITION BY corridor ORDER BY n DESC, km) = 1
 """
+
+MARKET_INDEX_LEVEL_SQL = INDEX_CHAIN_SQL + """
+SELECT month, factor,
+  100 * exp(sum(coalesce(factor, 0)) OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+    AS level
+FROM factor
+"""

@@ -119,3 +119,15 @@ def rate_matrix(kept_panel: DataFrame, corridors: Sequence[str]) -> DataFrame:
         kept_panel.groupBy("month").pivot("corridor", list(corridors)).agg(F.max("rate"))
         .orderBy("month")
     )
+
+
+def market_index_level(factor: DataFrame, by: Sequence[str] = (), base: float = 100.0) -> DataFrame:
+    """The market factor chained into an index level: ``base`` before the first change.
+
+    level(p) = base × exp(Σ factors up to p); a period without a factor keeps
+    the previous level. Output: by…, month, factor, level. The running sum is a
+    window over the periods of a scope, which number the months of history.
+    """
+    running = Window.partitionBy(*by).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return factor.select(*by, "month", "factor",
+                         (F.lit(base) * F.exp(F.sum(F.coalesce("factor", F.lit(0.0))).over(running))).alias("level"))

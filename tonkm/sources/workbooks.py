@@ -4,8 +4,8 @@ A workbook's first sheet arrives as one row per data row with its cell texts in
 header order (``cells``), plus the folder listing with each file's header row.
 Cells are named by looking up each contract header's position in that file's
 header row, so reordered or renamed headers are handled per file. The lookup
-table holds one row per raw file, a listing that grows by one file a month; it
-is joined by file name and Spark broadcasts it after checking its size.
+table holds one row per accepted workbook, at most one a month, so it is
+broadcast to the tasks that read the sheet rows.
 """
 
 from __future__ import annotations
@@ -58,8 +58,11 @@ def decode_rows(rows: DataFrame, positions: DataFrame) -> DataFrame:
 
     Output: row_id, file_name, file_month, then one text column per contract
     header (``mes``, ``config_vehiculo``, …); a header the file lacks gives null.
+    The accepted-name pattern admits at most one workbook per month, so the
+    position table is bounded by the months of history and is broadcast: sheet
+    rows are never shuffled by file, however large one workbook is.
     """
-    joined = rows.select("row_id", "file_name", "cells").join(positions, "file_name", "inner")
+    joined = rows.select("row_id", "file_name", "cells").join(F.broadcast(positions), "file_name", "inner")
     return joined.select(
         "row_id", "file_name", "file_month",
         *[F.try_element_at("cells", F.col(f"_pos_{h}")).alias(h.lower()) for h, _ in CONTRACT_HEADERS])

@@ -42,7 +42,7 @@ def stage_rows(spark: SparkSession, source: str, files: DataFrame, done_facts: D
         reader = reader.option("pathGlobFilter", source_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    decoded = W.decode_rows(reader.parquet(source), F.broadcast(positions))
+    decoded = W.decode_rows(reader.parquet(source), positions)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

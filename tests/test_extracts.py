@@ -44,3 +44,12 @@ def test_files_with_differing_types_are_cast_and_unioned(spark, sf0001, scratch)
     assert got.where("month = 202601").where(F.col("return_kg").isNotNull()).count() == 0
     with pytest.raises(RuntimeError):
         E.read_extract_files(spark, [])
+
+
+def test_sizes_come_from_the_listing(spark, sf0001, scratch):
+    facts = T.freight_extract(spark, sf0001)
+    E.write_extracts(facts, f"{scratch}/x")
+    sizes = {r.month: r for r in E.extract_sizes(spark, f"{scratch}/x").collect()}
+    months = {r.month for r in facts.select("month").distinct().collect()}
+    assert set(sizes) == months
+    assert all(r.files >= 1 and r.bytes > 0 for r in sizes.values())

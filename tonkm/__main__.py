@@ -36,13 +36,20 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "ingest":
         from tonkm.plans.ingest import IngestFailed, monthly_ingest
         from tonkm.sources import tables as T
+        from tonkm.sources.extracts import extract_sizes
+        from tonkm.sources.workspace import path_exists
+        extracts = f"{args.out}/extracts"
+        failed = None
         try:
             report = monthly_ingest(T.workbook_files(spark, args.tables), T.workbook_rows(spark, args.tables),
-                                    T.freight_extract(spark, args.tables), f"{args.out}/extracts", ingest_cfg)
-            report.show(truncate=False)
+                                    T.freight_extract(spark, args.tables), extracts, ingest_cfg)
         except IngestFailed as failure:
-            failure.report.show(truncate=False)
-            print(failure, file=sys.stderr)
+            report, failed = failure.report, failure
+        if path_exists(spark, extracts):
+            report = report.join(extract_sizes(spark, extracts), "month", "left")
+        report.orderBy("month").show(truncate=False)
+        if failed:
+            print(failed, file=sys.stderr)
             return 1
     elif args.job == "index":
         from tonkm.catalog.index import index_document

@@ -60,6 +60,17 @@ def read_extract_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     return out
 
 
+def extract_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """Files and bytes stored per month of a month-partitioned extract table.
+
+    Read from the file listing (``binaryFile`` without its content column), so
+    no data is read. Output: month, files, bytes.
+    """
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path) \
+        .select(F.col("month").cast("int").alias("month"), "length")
+    return listing.groupBy("month").agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
+
+
 def extract_months(facts: DataFrame) -> DataFrame:
     """Distinct months that already have extract rows."""
     return facts.select("month").where(F.col("month").isNotNull()).distinct()

@@ -128,14 +128,15 @@ class CorridorIndex:
         return self.kept_panel.select(*self.by, "month", "corridor", "rate", "trips", "kg") \
             .join(s, [*self.by, "month", "corridor"], "left")
 
-    def last_period(self) -> DataFrame:
-        """by…, period: the last panel period (any dense corridor's last month)."""
-        return self.dense_cells.groupBy(*self.by).agg(F.max("month").alias("period"))
-
-    def panel_periods(self) -> DataFrame:
-        """by…, months_available: the number of panel periods."""
+    def panel_span(self) -> DataFrame:
+        """by…, period, months_available: the last panel period (any dense
+        corridor's last month) and the number of panel periods, in one aggregate."""
         return self.dense_cells.groupBy(*self.by).agg(
-            F.count_distinct("month").alias("months_available"))
+            F.max("month").alias("period"), F.count_distinct("month").alias("months_available"))
+
+    def last_period(self) -> DataFrame:
+        """by…, period: the last panel period."""
+        return self.panel_span().select(*self.by, "period")
 
 
 def build_index(rows: DataFrame, cfg: IndexConfig = IndexConfig(),
@@ -167,17 +168,6 @@ def index_from_cells(cells: DataFrame, cfg: IndexConfig = IndexConfig(),
     return CorridorIndex(cells, cfg, by)
 
 
-def attach(df: DataFrame, small: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add the columns of a per-scope frame (one row per scope) to every row.
-
-    With scope keys this is a broadcast equi-join; without, ``small`` has one
-    row and its columns come in as scalar subqueries.
-    """
-    if by:
-        return df.join(F.broadcast(small), list(by), "inner")
-    return df.select("*", *[small.select(c).scalar().alias(c) for c in small.columns])
-
-
 def latest_snapshot(ix: CorridorIndex) -> DataFrame:
     """One row per kept corridor for the last panel period, rounded as published.
 
@@ -186,7 +176,7 @@ def latest_snapshot(ix: CorridorIndex) -> DataFrame:
     row, with nulls. Rates, percentages and density round to 1 place, z to 2.
     """
     by = ix.by
-    keyed = attach(ix.kept.select(*by, "corridor"), ix.last_period(), by) \
+    keyed = _join_scope(ix.kept.select(*by, "corridor"), ix.last_period(), by, broadcast=True) \
         .withColumnRenamed("period", "month")
     cell = ix.kept_panel.select(*by, "month", "corridor", "rate", "trips", "kg")
     score = ix.scores.select(*by, "month", "corridor", "log_change", "residual", "z")
@@ -234,8 +224,7 @@ def index_document(ix: CorridorIndex) -> DataFrame:
         ).alias("value"),
     )))).alias("corredores"))
     vol = ix.volatile.groupBy(*by).agg(F.array_sort(F.collect_list("corridor")).alias("volatile"))
-    head = _join_scope(ix.last_period(), ix.panel_periods(), by)
-    head = _join_scope(head, snapshot_factor(ix), by)
+    head = _join_scope(ix.panel_span(), snapshot_factor(ix), by)
     head = _join_scope(head, vol, by, "left")
     head = _join_scope(head, entries, by, "left")
     empty = F.array().cast("array<string>")
@@ -251,10 +240,16 @@ def index_document(ix: CorridorIndex) -> DataFrame:
                                                            doc.alias("document"))
 
 
-def _join_scope(a: DataFrame, b: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join two per-scope frames; unscoped, both have one row and ``b`` comes in as scalars."""
+def _join_scope(a: DataFrame, b: DataFrame, by: Sequence[str], how: str = "inner",
+                broadcast: bool = False) -> DataFrame:
+    """Add the columns of ``b`` (one row per scope) to the rows of ``a``.
+
+    With scope keys this is an equi-join on them, broadcast when asked (``b``
+    then has one row per scope, a bound of the months of history). Unscoped,
+    ``b`` has one row and its columns come in as scalar subqueries.
+    """
     if by:
-        return a.join(b, list(by), how)
+        return a.join(F.broadcast(b) if broadcast else b, list(by), how)
     return a.select("*", *[b.select(c).scalar().alias(c) for c in b.columns])
 
 

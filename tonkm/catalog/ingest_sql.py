@@ -143,7 +143,7 @@ def _report() -> str:
                  "CASE WHEN list_contains(headers, 'MES') THEN rows >= 1 AND mismatched = 0 END FROM p")
     parts.append("SELECT file_month, 'label_share', 'MERCANCIA', 'warning', "
                  "CASE WHEN list_contains(headers, 'MERCANCIA') THEN blank_labels / nullif(rows, 0) END, "
-                 "CASE WHEN list_contains(headers, 'MERCANCIA') THEN NOT (blank_labels / nullif(rows, 0) > 0.10) END "
+                 "CASE WHEN list_contains(headers, 'MERCANCIA') THEN NOT coalesce(blank_labels / nullif(rows, 0) > 0.10, false) END "
                  "FROM p")
     return INGEST_CHAIN_SQL + ", p AS (SELECT * FROM stats WHERE file_name IN (SELECT file_name FROM pending))\n" + \
         "\nUNION ALL\n".join(parts)

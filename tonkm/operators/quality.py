@@ -154,7 +154,8 @@ def quality_report(stats: DataFrame, cfg: IngestConfig = IngestConfig()) -> Data
     items.append(row("single_month", MONTH_HEADER, if_has(MONTH_HEADER, F.col("mismatched")),
                      if_has(MONTH_HEADER, _single_month_passed())))
     share = if_has(LABEL_HEADER, _blank_share())
-    items.append(row("label_share", LABEL_HEADER, share, ~(share > cfg.max_unlabelled_share), "warning"))
+    no_warning = if_has(LABEL_HEADER, ~F.coalesce(_blank_share() > cfg.max_unlabelled_share, F.lit(False)))
+    items.append(row("label_share", LABEL_HEADER, share, no_warning, "warning"))
     return stats.select(F.col("file_month").alias("month"), F.explode(F.array(*items)).alias("r")) \
         .select("month", "r.check", "r.column", "r.severity", "r.observed", "r.passed")
 

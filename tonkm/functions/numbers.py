@@ -63,7 +63,11 @@ def array_median(values: Column) -> Column:
 
     An empty array gives null.
     """
-    s = F.array_sort(F.filter(values, lambda v: v.isNotNull()))
+    return sorted_median(F.array_sort(F.filter(values, lambda v: v.isNotNull())))
+
+
+def sorted_median(s: Column) -> Column:
+    """Median of an ascending array without nulls; null when it is empty."""
     n = F.size(s)
     lower = F.element_at(s, F.floor((n + 1) / 2).cast("int"))
     upper = F.element_at(s, F.floor(n / 2).cast("int") + 1)

@@ -64,14 +64,14 @@ def scored_changes(grid: DataFrame, cfg: IndexConfig = IndexConfig(),
     change = log_rate - F.lag(log_rate).over(corridor.orderBy("month"))
     volatile = F.coalesce(F.col("volatility") > cfg.max_volatility, F.lit(False))
     kept_change = F.when(~F.col("volatile"), F.col("log_change"))
+    cols = [*by, "month", "corridor", "log_change", "volatility", "volatile"]
     return (
         grid.select(*by, "month", "corridor", change.alias("log_change"))
-        .withColumn("volatility", F.stddev_samp("log_change").over(corridor))
-        .withColumn("volatile", volatile)
-        .withColumn("_n", F.count("log_change").over(period))
-        .withColumn("factor", F.median(kept_change).over(period))
-        .where(F.col("_n") > 0).drop("_n")
-        .withColumn("residual", kept_change - F.col("factor"))
+        .select("*", F.stddev_samp("log_change").over(corridor).alias("volatility"))
+        .select("*", volatile.alias("volatile"), F.count("log_change").over(period).alias("_n"))
+        .select("*", F.median(kept_change).over(period).alias("factor"))
+        .where(F.col("_n") > 0)
+        .select(*cols, "factor", (kept_change - F.col("factor")).alias("residual"))
     )
 
 

@@ -20,11 +20,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonkm.config import IndexConfig
-from tonkm.functions.numbers import array_median
+from tonkm.functions.numbers import sorted_median
 
 
 def robust_scores(resid: DataFrame, cfg: IndexConfig = IndexConfig(),
@@ -36,23 +36,30 @@ def robust_scores(resid: DataFrame, cfg: IndexConfig = IndexConfig(),
     complete = F.col("_n_all") == F.size("_hist")
     floor = F.lit(cfg.mad_floor)
 
-    def score(mad: str):
+    def score(mad: Column) -> Column:
         return F.when(
-            F.col("residual").isNotNull() & F.col("median_before").isNotNull() & F.col(mad).isNotNull(),
-            cfg.z_scale * (F.col("residual") - F.col("median_before")) / F.greatest(F.col(mad), floor),
+            F.col("residual").isNotNull() & F.col("median_before").isNotNull() & mad.isNotNull(),
+            cfg.z_scale * (F.col("residual") - F.col("median_before")) / F.greatest(mad, floor),
         )
 
-    return (
-        resid
-        .withColumn("_hist", F.collect_list("residual").over(history))
-        .withColumn("_n_all", F.count(F.lit(1)).over(history))
-        .withColumn("median_before", F.when(enough, array_median(F.col("_hist"))))
-        .withColumn("mad_skip", F.when(enough, array_median(
-            F.transform("_hist", lambda h: F.abs(h - F.col("median_before"))))))
-        .withColumn("mad_before", F.when(complete, F.col("mad_skip")))
-        .withColumn("z", score("mad_before"))
-        .withColumn("z_skip", score("mad_skip"))
-        .drop("_hist", "_n_all")
+    # A few projections instead of one per column: each DataFrame step is
+    # analysed on the driver, and the optimizer collapses them anyway. The
+    # history is sorted once and its deviations once, so each median is two
+    # element lookups.
+    history_cols = resid.select(
+        "*",
+        F.collect_list("residual").over(history).alias("_hist"),
+        F.count(F.lit(1)).over(history).alias("_n_all"),
+    )
+    sorted_hist = F.array_sort(F.filter("_hist", lambda v: v.isNotNull()))
+    with_median = history_cols.select("*", sorted_hist.alias("_sorted")) \
+        .select("*", F.when(enough, sorted_median(F.col("_sorted"))).alias("median_before"))
+    deviations = F.array_sort(F.transform("_sorted", lambda h: F.abs(h - F.col("median_before"))))
+    with_mad = with_median.select("*", F.when(enough, sorted_median(deviations)).alias("mad_skip"))
+    mad_before = F.when(complete, F.col("mad_skip"))
+    return with_mad.select(
+        *resid.columns, "median_before", "mad_skip", mad_before.alias("mad_before"),
+        score(mad_before).alias("z"), score(F.col("mad_skip")).alias("z_skip"),
     )
 
 

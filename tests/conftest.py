@@ -32,8 +32,9 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tonkm-ckpt-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        # spark.checkpoint.dir is fixed once the context starts; the context's own setter is not.
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tonkm-ckpt-"))
     yield session
 
 

@@ -9,7 +9,9 @@ from tonkm.catalog import index as Q
 from tonkm.catalog import ingest as I
 from tonkm.config import IndexConfig
 from tonkm.operators import facts as FX
+from tonkm.operators import panel as P
 from tonkm.operators.cells import aggregate_cells
+from tonkm.plans.cycle import cells_by_cut
 from tonkm.sources.tables import freight_extract
 
 
@@ -40,9 +42,16 @@ def test_no_python_in_query_plans(spark, sf001):
 
 
 def test_top_corridors_keep_only_the_first_per_task(spark, sf001):
-    plan = plan_text(Q.corridor_index(spark, sf001).members)
+    ix = Q.corridor_index(spark, sf001)
     # The checkpointed membership plan reads the checkpoint, not the facts.
-    assert "FileScan parquet" not in plan
+    assert "FileScan parquet" not in plan_text(ix.members)
+    # One scope: each task keeps its own top_n before the single-partition merge.
+    assert f"TakeOrderedAndProject(limit={ix.cfg.top_n}" in plan_text(P.top_members(ix.cells, ix.cfg))
+    # Many scopes: a partial per-scope limit runs before the exchange on the scope key.
+    scoped = plan_text(P.top_members(cells_by_cut(ix.cells, freight_extract(spark, sf001)), ix.cfg, ("as_of",)))
+    partial = scoped.index(f"row_number(), {ix.cfg.top_n}, Partial")
+    exchange = scoped.index("Exchange hashpartitioning(as_of")
+    assert exchange < partial
 
 
 def test_quality_checks_are_one_aggregation(spark, sf001):

@@ -87,6 +87,24 @@ def test_array_median(spark):
     assert got[0] == pytest.approx(0.03) and got[1] == 2.0 and got[2] is None
 
 
+def test_array_median_skips_nulls_and_matches_sorting_by_hand(spark):
+    arrays = [[None, 4.0, None, 1.0], [None], [5.0], [2.0, -1.0, 2.0, 7.0, -3.0, 0.5], [1.0, 1.0]]
+    df = spark.createDataFrame([(a,) for a in arrays], "a array<double>")
+    got = col_values(df.select(N.array_median(F.col("a")).alias("m")), "m")
+
+    def by_hand(values):
+        v = sorted(x for x in values if x is not None)
+        if not v:
+            return None
+        mid = len(v) // 2
+        return v[mid] if len(v) % 2 else (v[mid - 1] + v[mid]) / 2
+
+    assert got == [by_hand(a) for a in arrays]
+    sorted_got = col_values(df.select(N.sorted_median(F.array_sort(F.filter("a", lambda x: x.isNotNull())))
+                                      .alias("m")), "m")
+    assert sorted_got == got
+
+
 # ---------------------------------------------------------------- eligibility and cells
 
 def fact(month=202401, vehicle="Tractocamión 3S3", o=1, on="A X", d=2, dn="B Y", trips=10,

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tonkm.llm import common, mixing, quality_rules, simhash, url_reputation
+from tonkm.llm import bpe, common, mixing, quality_rules, simhash, url_reputation
 
 URL_RULES = [
     url_reputation.UrlRule("allow", "com/"),
@@ -35,3 +36,11 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix by source weights takes of every document."""
     return mixing.mix_plan(common.documents(spark, tables_dir)).select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def bpe_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every document, and digests of its token ids and of the text decoded from them."""
+    tokenizer = bpe.read_tokenizer()
+    return bpe.decode(bpe.encode(common.documents(spark, tables_dir).select("doc_id", "text"), tokenizer), tokenizer).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonkm.llm import bpe, common, mixing, quality_rules, simhash, url_reputation
+from tonkm.llm import bpe, common, mixing, quality_rules, simhash, url_reputation, warc
+from tonkm.sources.workspace import new_run_dir
 
 URL_RULES = [
     url_reputation.UrlRule("allow", "com/"),
@@ -44,3 +45,13 @@ def bpe_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bpe.decode(bpe.encode(common.documents(spark, tables_dir).select("doc_id", "text"), tokenizer), tokenizer).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to a WARC archive in the shared folder, then read back from it."""
+    path = warc.write_archive(warc.page_records(common.pages(spark, tables_dir)), new_run_dir(spark, "warc"))
+    number = lambda c: F.substring_index(c, ":", -1).cast("long")
+    read = F.when(F.col("type") == "response", F.octet_length("payload")).otherwise(F.col("payload_length")).cast("long")
+    return warc.read_archive(spark, path).select(
+        number("record_id").alias("page_id"), read.alias("payload_bytes"), "payload_digest",
+        F.col("type").alias("record_type"), number("refers_to").alias("refers_to"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonkm.llm import bpe, common, mixing, quality_rules, simhash, url_reputation, warc
+from tonkm.llm import bpe, common, mixing, quality_rules, simhash, toxicity, url_reputation, warc
 from tonkm.sources.workspace import new_run_dir
 
 URL_RULES = [
@@ -55,3 +55,11 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.read_archive(spark, path).select(
         number("record_id").alias("page_id"), read.alias("payload_bytes"), "payload_digest",
         F.col("type").alias("record_type"), number("refers_to").alias("refers_to"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document. One labelled document in five is held out from learning."""
+    docs, held_out = common.documents(spark, tables_dir), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scorer = toxicity.learn(docs, common.labels(spark, tables_dir), ~held_out)
+    return toxicity.score_texts(docs, scorer).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

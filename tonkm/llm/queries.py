@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonkm.llm import bpe, common, mixing, quality_rules, simhash, toxicity, url_reputation, warc
+from tonkm.llm import bpe, common, mixing, quality_rules, recompression, simhash, toxicity, url_reputation, warc
 from tonkm.sources.workspace import new_run_dir
 
 URL_RULES = [
@@ -63,3 +63,10 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scorer = toxicity.learn(docs, common.labels(spark, tables_dir), ~held_out)
     return toxicity.score_texts(docs, scorer).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that repeat an earlier passage of 20 words, and a digest of the others."""
+    docs = common.documents(spark, tables_dir).select("doc_id", "text")
+    kept = F.coalesce("words_left", F.array_join(common.words_of(F.col("text")), " "))
+    return recompression.drop_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonkm.llm import bpe, common, mixing, quality_rules, recompression, simhash, toxicity, url_reputation, warc
+from tonkm.llm import bpe, common, mixing, quality_rules, recompression, simhash, suffix_dedup, toxicity, url_reputation, warc
 from tonkm.sources.workspace import new_run_dir
 
 URL_RULES = [
@@ -70,3 +70,10 @@ def repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = common.documents(spark, tables_dir).select("doc_id", "text")
     kept = F.coalesce("words_left", F.array_join(common.words_of(F.col("text")), " "))
     return recompression.drop_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of every document inside strings of 200 bytes that occur elsewhere, and a digest of the others."""
+    docs = common.documents(spark, tables_dir).select("doc_id", "text")
+    return suffix_dedup.drop_repeated_bytes(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("bytes_left", 256).alias("kept_sha256"))

@@ -18,7 +18,7 @@ def shared_filter(names: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
     place = F.col("name").bitwiseAND(F.lit((1 << bits) - 1))
     shared = names.groupBy("name").count().where("count > 1")
     rows = (shared.select(F.shiftright(place, 6).cast("int").alias("at"),
-                          F.expr(f"shiftleft(1L, cast(name & 63 as int))").alias("bit"))
+                          F.expr("shiftleft(1L, cast(name & 63 as int))").alias("bit"))
             .groupBy("at").agg(F.expr("bit_or(bit)").alias("bits")).toArrow())
     out = np.zeros(1 << (bits - 6), np.int64)
     out[rows.column("at").to_numpy()] = rows.column("bits").to_numpy()
@@ -33,7 +33,7 @@ def passes(bitmap: np.ndarray, names: np.ndarray) -> np.ndarray:
 
 def mixed_bits(a: np.ndarray, b) -> np.ndarray:
     """A 64-bit digest of two numbers, element by element."""
-    x = a ^ (np.asarray(b, np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(0x632BE59BD9B4E019))
+    x = a ^ (np.atleast_1d(np.asarray(b, np.uint64)) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(0x632BE59BD9B4E019))
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(32))

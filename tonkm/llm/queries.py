@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonkm.llm import bpe, common, mixing, quality_rules, recompression, simhash, suffix_dedup, toxicity, url_reputation, warc
+from tonkm.llm import bpe, common, mixing, quality_rules, recompression, search, simhash, suffix_dedup, toxicity, url_reputation, warc
 from tonkm.sources.workspace import new_run_dir
 
 URL_RULES = [
@@ -77,3 +77,8 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = common.documents(spark, tables_dir).select("doc_id", "text")
     return suffix_dedup.drop_repeated_bytes(docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("bytes_left", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents most like each document whose id is divisible by 20, by BM25."""
+    return search.similar_to(common.documents(spark, tables_dir), F.col("doc_id") % 20 == 0)

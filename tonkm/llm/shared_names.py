@@ -1,4 +1,4 @@
-"""Which names occur more than once in a corpus, as a filter of bounded size."""
+"""Digests of sequences, and filters of bounded size over the digests of a corpus."""
 
 from __future__ import annotations
 
@@ -9,24 +9,27 @@ from pyspark.sql import functions as F
 FILTER_BITS = 26
 
 
-def shared_filter(names: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
-    """A bitmap with the bit of every value of column ``name`` that occurs at least twice.
+def bitmap_of(names: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
+    """A bitmap with the bit of every value of column ``name`` set.
 
     It has 2**bits bits at any size of the corpus, so it can be broadcast. Names
     that share a bit by chance pass too: it only saves work and decides nothing.
     """
     place = F.col("name").bitwiseAND(F.lit((1 << bits) - 1))
-    shared = names.groupBy("name").count().where("count > 1")
-    rows = (shared.select(F.shiftright(place, 6).cast("int").alias("at"),
-                          F.expr("shiftleft(1L, cast(name & 63 as int))").alias("bit"))
+    rows = (names.select(F.shiftright(place, 6).cast("int").alias("at"), F.expr("shiftleft(1L, cast(name & 63 as int))").alias("bit"))
             .groupBy("at").agg(F.expr("bit_or(bit)").alias("bits")).toArrow())
     out = np.zeros(1 << (bits - 6), np.int64)
     out[rows.column("at").to_numpy()] = rows.column("bits").to_numpy()
     return out.view(np.uint64)
 
 
+def shared_filter(names: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
+    """The bitmap of the values of column ``name`` that occur at least twice."""
+    return bitmap_of(names.groupBy("name").count().where("count > 1"), bits)
+
+
 def passes(bitmap: np.ndarray, names: np.ndarray) -> np.ndarray:
-    """Whether each unsigned 64-bit name may occur more than once."""
+    """Whether each unsigned 64-bit name may be in the bitmap."""
     place = names & np.uint64(len(bitmap) * 64 - 1)
     return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
 

@@ -23,19 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tonkm.llm.shared_names import spread
+
 NO_RANK = np.iinfo(np.int64).max
 PIECES_KEPT = 500_000   # pieces a worker remembers; it starts afresh beyond that
 CHARS_AT_ONCE = 1 << 21
 WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")  # white space outside ASCII
 
 
-def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Positions of many ranges, one after the other."""
-    ends = np.cumsum(lengths)
-    total = int(ends[-1]) if len(ends) else 0
-    return np.repeat(starts - (ends - lengths), lengths) + np.arange(total)
-
-
 def byte_letters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies.
 

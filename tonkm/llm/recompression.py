@@ -22,9 +22,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tonkm.llm.common import stored, text_or_empty, words_of
-from tonkm.llm.shared_names import RangeDigests, mixed_bits, passes, shared_filter
+from tonkm.llm.shared_names import RangeDigests, all_but_first, mixed_bits, passes, shared_filter, spread
 
 ROUNDS = 5
 WORDS_AT_ONCE = 300_000
@@ -137,35 +138,49 @@ def repeated_stretches(docs: DataFrame, window: int = 20, id_col: str = "doc_id"
     bitmap = docs.sparkSession.sparkContext.broadcast(shared_filter(source.select("words").mapInArrow(names, "name long")))
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Stretches with shared names. What repeats an earlier one of the batch is settled here."""
         for batch in batches:
             ids, tags = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            for start, _, words, counts in _portions(batch.column(2)):
+            parts = []
+            for row, _, words, counts in _portions(batch.column(2)):
                 name, first, n = stretches(words, counts, window)
                 keep = passes(bitmap.value, name)
                 name, first, n = name[keep], first[keep], n[keep]
-                starts = np.cumsum(counts) - counts
-                row = np.searchsorted(starts, first, "right") - 1
-                digest = RangeDigests(words)
-                ends = np.cumsum(n)
-                each = np.repeat(first - (ends - n), n) + np.arange(ends[-1] if len(ends) else 0)
-                keys = pa.ListArray.from_arrays(np.r_[0, ends].astype(np.int32), digest.of(each, each + window).view(np.int64))
-                yield pa.record_batch({
-                    "name": name.view(np.int64), "content": digest.of(first, first + n + window - 1).view(np.int64),
-                    "id": ids[start + row], "tag": tags[start + row], "start": (first - starts[row]).astype(np.int32), "keys": keys})
-
-    found = stored(source.mapInArrow(shared, "name long, content long, id long, tag int, start int, keys array<long>"), "stretches")
-    place = F.struct("id", "tag", "start")
-    firsts = found.groupBy("name", "content").agg(F.min(place).alias("first"))
-    marked = stored(found.join(firsts, ["name", "content"]).select(
-        "id", "tag", "start", F.size("keys").alias("n"), (place == F.col("first")).alias("is_first"),
-        F.when(place == F.col("first"), F.col("keys")).alias("keys")), "stretches")
+                starts, digest = np.cumsum(counts) - counts, RangeDigests(words)
+                text = np.searchsorted(starts + counts, first, "right")
+                each = spread(first, n)
+                parts.append((name, digest.of(first, first + n + window - 1), ids[row + text], tags[row + text],
+                              (first - starts[text]).astype(np.int32), n.astype(np.int32), digest.of(each, each + window)))
+            name, content, own, tag, start, n, keys = (np.concatenate(c) for c in zip(*parts))
+            again = all_but_first([name, content], own, tag, start)
+            keys = pa.ListArray.from_arrays(np.r_[0, np.cumsum(np.where(again, 0, n))].astype(np.int32),
+                                            keys[np.repeat(~again, n)].view(np.int64))
+            salt = np.where(again, np.arange(1, len(again) + 1), 0).astype(np.int32)
+            yield pa.record_batch({"name": name.view(np.int64), "content": content.view(np.int64), "salt": salt,
+                                   "id": own, "tag": tag, "start": start, "n": n, "keys": keys})
+
+    # Settled stretches have a salt, so that many copies of one do not meet in a task.
+    found = source.mapInArrow(shared, "name long, content long, salt int, id long, tag int, start int, n int, keys array<long>")
+    rank = F.row_number().over(Window.partitionBy("name", "content", "salt").orderBy("id", "tag", "start"))
+    is_first = (F.col("rank") == 1) & (F.col("salt") == 0)
+    marked = stored(found.withColumn("rank", rank).select(
+        "id", "tag", "start", "n", is_first.alias("is_first"), F.when(is_first, F.col("keys")).alias("keys")), "stretches")
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Single windows of the first stretches, again settled within the batch where possible."""
+        for batch in batches:
+            own, tag, start, n = (c.to_numpy() for c in batch.columns[:4])
+            own, tag, start, key = np.repeat(own, n), np.repeat(tag, n), spread(start, n).astype(np.int32), batch.column(4).flatten().to_numpy()
+            again = all_but_first([key], own, tag, start)
+            yield pa.record_batch({"key": key, "salt": np.where(again, np.arange(1, len(again) + 1), 0).astype(np.int32),
+                                   "id": own, "tag": tag, "start": start})
+
+    rank = F.row_number().over(Window.partitionBy("key", "salt").orderBy("id", "tag", "start"))
+    later = (marked.where("is_first").select("id", "tag", "start", "n", "keys")
+             .mapInArrow(windows, "key long, salt int, id long, tag int, start int")
+             .withColumn("rank", rank).where("rank > 1 or salt > 0").select("id", "tag", "start", F.lit(window).alias("length")))
     again = marked.where("not is_first").select("id", "tag", "start", (F.col("n") + window - 1).alias("length"))
-
-    single = (marked.where("is_first").select("id", "tag", F.col("start").alias("from"), F.posexplode("keys").alias("k", "key"))
-              .select("id", "tag", (F.col("from") + F.col("k")).alias("start"), "key"))
-    earliest = single.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = single.join(earliest, "key").where(place != F.col("first")).select("id", "tag", "start", F.lit(window).alias("length"))
-    return again.unionByName(later)
+    return stored(again.unionByName(later), "repeats")
 
 
 def drop_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

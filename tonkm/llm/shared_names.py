@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonkm.llm.common import shuffles_dropped
+
 FILTER_BITS = 26
 
 
@@ -16,8 +18,9 @@ def bitmap_of(names: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
     that share a bit by chance pass too: it only saves work and decides nothing.
     """
     place = F.col("name").bitwiseAND(F.lit((1 << bits) - 1))
-    rows = (names.select(F.shiftright(place, 6).cast("int").alias("at"), F.expr("shiftleft(1L, cast(name & 63 as int))").alias("bit"))
-            .groupBy("at").agg(F.expr("bit_or(bit)").alias("bits")).toArrow())
+    with shuffles_dropped(names.sparkSession):
+        rows = (names.select(F.shiftright(place, 6).cast("int").alias("at"), F.expr("shiftleft(1L, cast(name & 63 as int))").alias("bit"))
+                .groupBy("at").agg(F.expr("bit_or(bit)").alias("bits")).toArrow())
     out = np.zeros(1 << (bits - 6), np.int64)
     out[rows.column("at").to_numpy()] = rows.column("bits").to_numpy()
     return out.view(np.uint64)
@@ -34,6 +37,13 @@ def passes(bitmap: np.ndarray, names: np.ndarray) -> np.ndarray:
     return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
 
 
+def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Positions of many ranges, one after the other."""
+    ends = np.cumsum(lengths)
+    total = int(ends[-1]) if len(ends) else 0
+    return np.repeat(starts - (ends - lengths), lengths) + np.arange(total)
+
+
 def mixed_bits(a: np.ndarray, b) -> np.ndarray:
     """A 64-bit digest of two numbers, element by element."""
     x = a ^ (np.atleast_1d(np.asarray(b, np.uint64)) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(0x632BE59BD9B4E019))
@@ -58,3 +68,12 @@ class RangeDigests:
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mixed_bits((self.sums[end] - self.sums[start]) * self.inverse[start], end - start)
+
+
+def all_but_first(keys: list[np.ndarray], *place: np.ndarray) -> np.ndarray:
+    """Which rows have an equal row by ``keys`` at an earlier ``place`` (compared column by column)."""
+    order = np.lexsort((*reversed(place), *keys))
+    again = np.zeros(len(order), bool)
+    if len(order):
+        again[order[1:]] = np.logical_and.reduce([k[order][1:] == k[order][:-1] for k in keys])
+    return again

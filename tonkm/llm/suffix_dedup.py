@@ -178,8 +178,8 @@ def repeated_ranges(docs: DataFrame, window: int = 200, id_col: str = "doc_id",
 
     judged = (different.repartition("name").sortWithinPartitions("name")
               .mapInArrow(compare, "name long, content long, low int, high int").where("high > low"))
-    return found.select("name", digest, "id", "tag", "start").join(judged, ["name", "content"]).select(
-        "id", "tag", (F.col("start") + F.col("low")).alias("start"), (F.col("high") - F.col("low")).alias("length"))
+    return stored(found.select("name", digest, "id", "tag", "start").join(judged, ["name", "content"]).select(
+        "id", "tag", (F.col("start") + F.col("low")).alias("start"), (F.col("high") - F.col("low")).alias("length")), "repeats")
 
 
 def drop_repeated_bytes(docs: DataFrame, window: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

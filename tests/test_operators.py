@@ -354,17 +354,14 @@ def test_headline_verb_follows_residual(spark):
     assert h == "Cartagena–Pasto subió 2% mientras el mercado se movió bajó 12%"
 
 
-def test_june_case_stable_headline_without_highlights(spark):
-    # Five corridors far from the market: four under 500 trips (one at 499) and one busy but light.
+def test_stable_market_without_supported_movers_has_a_calm_headline(spark):
+    # Made-up rows: every strong mover is one trip short of support, or just under the load bound.
     corr = {
-        "A1 X → B1 Y": entry_fields(300.0, 22.0, 22.0, 708, 11.9),
-        "A2 X → B2 Y": entry_fields(300.0, 15.0, 15.0, 499, 30.0),
-        "A3 X → B3 Y": entry_fields(300.0, 12.0, 12.0, 300, 30.0),
-        "A4 X → B4 Y": entry_fields(300.0, -10.0, -10.0, 200, 30.0),
-        "A5 X → B5 Y": entry_fields(300.0, 9.0, 9.0, 100, 30.0),
-        "A6 X → B6 Y": entry_fields(300.0, 1.0, 1.0, 900, 30.0),
+        "PUERTO NUEVO X → VILLA ALTA Y": entry_fields(150.0, 31.0, 31.0, 2000, 11.99),
+        "A2 X → B2 Y": entry_fields(151.0, -27.0, -27.0, 499, 18.0),
+        "A3 X → B3 Y": entry_fields(152.0, 2.0, 2.0, 1000, 18.0),
     }
-    docs = docs_df(spark, [document(spark, "indice_202606.json", 0.4, corr, "2026-06")])
+    docs = docs_df(spark, [document(spark, "indice_203101.json", 0.2, corr, "2031-01")])
     snap, heads = D.index_snapshots(docs), D.document_heads(docs)
     assert B.headline(heads, B.pick_headline(snap)).first().headline == \
         "El costo de transportar carga se mantuvo estable este mes"
@@ -373,26 +370,22 @@ def test_june_case_stable_headline_without_highlights(spark):
         ", y ningún corredor importante se salió de ese patrón.")
 
 
-@pytest.mark.parametrize("sixth", [entry_fields(300.0, 9.0, 8.0, 600, 11.0),
-                                   entry_fields(300.0, 9.0, 7.96, 600, 30.0)])
-def test_july_case_top_mover_leads_and_five_highlights(spark, sixth):
+@pytest.mark.parametrize("last", [entry_fields(90.0, 40.0, 39.0, 800, 11.0),
+                                  entry_fields(90.0, 7.0, 7.9, 800, 16.0)])
+def test_largest_supported_mover_leads_and_highlights_are_counted(spark, last):
     corr = {
-        "BARRANQUILLA ATLANTICO → BOGOTA BOGOTA D. C.": entry_fields(270.0, 20.0, 19.0, 501, 25.0),
-        "C1 X → D1 Y": entry_fields(437.0, -16.0, -18.0, 469, 25.0),
-        "C2 X → D2 Y": entry_fields(819.0, -13.0, -15.0, 614, 25.0),
-        "C3 X → D3 Y": entry_fields(354.0, 16.0, 15.0, 544, 25.0),
-        "C4 X → D4 Y": entry_fields(619.0, -11.0, -13.0, 1457, 25.0),
-        "C5 X → D5 Y": entry_fields(420.0, -10.0, -12.0, 508, 25.0),
-        "C6 X → D6 Y": sixth,
+        "PUERTO NUEVO COSTA → VILLA ALTA SIERRA D. C.": entry_fields(1033.0, -41.0, -44.0, 7777, 16.0),
+        "C1 X → D1 Y": entry_fields(88.0, 35.0, 32.0, 555, 12.0),
+        "C2 X → D2 Y": entry_fields(89.0, 11.0, 8.0, 500, 16.0),
+        "C3 X → D3 Y": last,
     }
-    docs = docs_df(spark, [document(spark, "indice_202607.json", 1.2, corr)])
+    docs = docs_df(spark, [document(spark, "indice_203102.json", 3.0, corr, "2031-02")])
     snap, heads = D.index_snapshots(docs), D.document_heads(docs)
-    assert B.headline(heads, B.pick_headline(snap)).first().headline == \
-        "Barranquilla–Bogota subió 20% mientras el mercado se movió estable"
-    assert B.count_highlights(snap, heads).first().highlights == 5
+    assert B.pick_headline(snap).first().corridor == "PUERTO NUEVO COSTA → VILLA ALTA SIERRA D. C."
+    assert B.count_highlights(snap, heads).first().highlights == 3
     table = B.bulletin_table(snap).where("rank = 1").first()
     assert (table.route, table.cost, table.change, table.vs_market, table.trips) == \
-        ("Barranquilla → Bogota Bogota D.", "$270", "subió 20%", "19% más que el promedio", "501")
+        ("Puerto Nuevo → Villa Alta Sierra D.", "$1,033", "bajó 41%", "44% menos que el promedio", "7,777")
 
 
 def test_nan_and_absent_density_and_fallback(spark):

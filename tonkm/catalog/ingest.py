@@ -19,7 +19,7 @@ from tonkm.plans.ingest import IngestFailed
 from tonkm.sources import extracts as E
 from tonkm.sources import tables as T
 from tonkm.sources import workbooks as W
-from tonkm.sources.workspace import new_run_dir
+from tonkm.sources.workspace import is_folder, new_run_dir
 from tonkm.streaming import ingest as SI
 
 
@@ -59,8 +59,8 @@ def _stats(spark: SparkSession, tables_dir: str, cfg: IngestConfig, pending_only
 
 def check_required_columns(spark: SparkSession, tables_dir: str,
                            cfg: IngestConfig = IngestConfig()) -> DataFrame:
-    """Contract headers missing from each accepted workbook."""
-    return Q.check_required_columns(_stats(spark, tables_dir, cfg, False))
+    """Contract headers missing from each accepted workbook, from the folder listing alone."""
+    return Q.check_required_columns(Q.missing_headers(W.accepted_files(T.workbook_files(spark, tables_dir), cfg)))
 
 
 def check_min_rows(spark: SparkSession, tables_dir: str, cfg: IngestConfig = IngestConfig()) -> DataFrame:
@@ -112,9 +112,11 @@ def streaming_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None =
                      cfg: IngestConfig = IngestConfig()) -> DataFrame:
     """Ingest the folder's workbook rows as a stream; the rows of valid pending months."""
     out_dir = out_dir or new_run_dir(spark, "stream")
-    return SI.streaming_ingest(spark, tables_dir, T.workbook_files(spark, tables_dir),
-                               T.freight_extract(spark, tables_dir), out_dir, cfg,
-                               source_glob="workbook_rows.parquet")
+    # A stream reads folders; a table that is one file is picked out of the folder around it.
+    table = T.table_path(tables_dir, "workbook_rows")
+    source, glob = (table, None) if is_folder(spark, table) else (tables_dir, "workbook_rows.parquet")
+    return SI.streaming_ingest(spark, source, T.workbook_files(spark, tables_dir),
+                               T.freight_extract(spark, tables_dir), out_dir, cfg, source_glob=glob)
 
 
 def union_months(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

@@ -47,9 +47,11 @@ def parse_double(cell: Column | str) -> Column:
 
 
 def parse_long(cell: Column | str) -> Column:
-    """The cell's value as a long when it is a whole decimal number, else null."""
+    """The cell's value as a long when it is a whole number, else null; ``12.0`` and ``1.2e1`` are 12."""
     t = F.trim(_col(cell))
-    return F.when(F.coalesce(t.rlike(WHOLE_PATTERN), F.lit(False)), t.try_cast("long"))
+    value = t.try_cast("decimal(38,9)")
+    return F.when(F.coalesce(t.rlike(WHOLE_PATTERN), F.lit(False)), t.try_cast("long")) \
+        .when(is_decimal(t) & (value == F.floor(value)), value.try_cast("long"))
 
 
 def is_negative(cell: Column | str) -> Column:

@@ -103,9 +103,8 @@ def place_spellings(facts: DataFrame) -> DataFrame:
     Both ends of every row count. Output: code, spellings, names (sorted by
     code point), mentions (row ends naming the code).
     """
-    ends = facts.select(F.col("origin_code").alias("code"), F.col("origin_name").alias("name")) \
-        .unionByName(facts.select(F.col("dest_code").alias("code"), F.col("dest_name").alias("name"))) \
-        .where(F.col("code").isNotNull() & F.col("name").isNotNull())
+    both = F.array(*[F.struct(F.col(f"{e}_code").alias("code"), F.col(f"{e}_name").alias("name")) for e in ("origin", "dest")])
+    ends = facts.select(F.inline(both)).where(F.col("code").isNotNull() & F.col("name").isNotNull())
     per_name = ends.groupBy("code", "name").agg(F.count(F.lit(1)).alias("n"))
     return per_name.groupBy("code").agg(
         F.count(F.lit(1)).alias("spellings"), F.array_sort(F.collect_list("name")).alias("names"),

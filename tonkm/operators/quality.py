@@ -63,15 +63,19 @@ def add_counts(counts: DataFrame) -> DataFrame:
         *[F.sum(c).alias(c) for c in COUNT_COLUMNS])
 
 
+def missing_headers(accepted: DataFrame) -> DataFrame:
+    """Accepted files (file_name, file_month, headers) with the contract headers they lack."""
+    missing = F.array_sort(F.array_except(F.array(*[F.lit(h) for h in REQUIRED_HEADERS]), F.col("headers")))
+    return accepted.select("file_name", "file_month", "headers", missing.alias("missing"))
+
+
 def stats_from_counts(counts: DataFrame, accepted: DataFrame) -> DataFrame:
     """Join per-file counts to the accepted files (a file without rows counts zeros).
 
     Output: file_name, file_month, headers, missing, then COUNT_COLUMNS.
     """
-    missing = F.array_sort(F.array_except(F.array(*[F.lit(h) for h in REQUIRED_HEADERS]), F.col("headers")))
-    return accepted.select("file_name", "file_month", "headers") \
-        .join(counts.drop("file_month"), "file_name", "left").select(
-            "file_name", "file_month", "headers", missing.alias("missing"),
+    return missing_headers(accepted).join(counts.drop("file_month"), "file_name", "left").select(
+            "file_name", "file_month", "headers", "missing",
             *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in COUNT_COLUMNS])
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonkm.config import BulletinConfig
@@ -54,6 +54,11 @@ def read_bulletins(spark, path: str) -> DataFrame:
     )
 
 
+def no_bulletins(spark: SparkSession) -> DataFrame:
+    """The empty result of a job that had nothing to publish."""
+    return spark.createDataFrame([], "month string, text string")
+
+
 def bulletin_job(docs: DataFrame, out_dir: str, generated_on: date | None = None,
                  cfg: BulletinConfig = BulletinConfig()) -> DataFrame:
     """Publish the bulletin of the newest document, per month and as the latest copy.
@@ -61,5 +66,8 @@ def bulletin_job(docs: DataFrame, out_dir: str, generated_on: date | None = None
     Returns (month, text) as written; no row when there is no document.
     """
     texts = bulletins(D.newest_document(docs), generated_on, cfg).select("month", "text")
+    months = [r.month for r in texts.select("month").collect()]  # one document's, or none
+    if not months:
+        return no_bulletins(docs.sparkSession)
     write_bulletins(texts, out_dir)
-    return read_bulletins(docs.sparkSession, out_dir)
+    return read_bulletins(docs.sparkSession, out_dir).where(F.col("month").isin(months))

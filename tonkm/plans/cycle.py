@@ -25,7 +25,7 @@ from tonkm.plans import bulletin as PB
 from tonkm.plans import index as IX
 from tonkm.plans.ingest import monthly_ingest
 from tonkm.sources import index_docs as D
-from tonkm.sources.extracts import read_extracts
+from tonkm.sources.extracts import extract_months, read_extracts
 from tonkm.sources.workspace import path_exists
 
 CUT = "as_of"
@@ -84,17 +84,22 @@ def monthly_cycle(spark: SparkSession, files: DataFrame, rows: DataFrame, stored
     ``stored`` is the extract history; new months go to ``out_dir/extracts``,
     the index document to ``out_dir/index`` and the bulletin to
     ``out_dir/bulletins``. Months already extracted are skipped, and failing
-    months are reported in the log without stopping the cycle.
+    months are reported in the log without stopping the cycle. Without a panel
+    period there is no row.
     """
     extracts = f"{out_dir}/extracts"
     monthly_ingest(files, rows, stored, extracts, ingest_cfg, raise_on_failure=False)
     facts = stored
     if path_exists(spark, extracts):
-        facts = stored.unionByName(read_extracts(spark, extracts))
+        # What was written here may have been stored since; a month counts once.
+        facts = stored.unionByName(
+            read_extracts(spark, extracts).join(F.broadcast(extract_months(stored)), "month", "left_anti").select(*stored.columns))
     ix = IX.build_index(FX.corridor_rows(facts, index_cfg), index_cfg)
     docs = IX.index_document(ix).select("month", IX.document_json("document").alias("body"))
+    made = [r.month for r in docs.select("month").collect()]  # one document, or none without a panel period
+    if not made:
+        return PB.no_bulletins(spark)
     D.write_index_documents(docs, f"{out_dir}/index")
     written = D.read_index_documents(spark, f"{out_dir}/index")
-    texts = PB.bulletins(D.newest_document(written), generated_on, bulletin_cfg).select("month", "text")
-    PB.write_bulletins(texts, f"{out_dir}/bulletins")
-    return PB.read_bulletins(spark, f"{out_dir}/bulletins")
+    own = written.where(F.col("file_name") == f"indice_{str(made[0]).replace('-', '')}.json")
+    return PB.bulletin_job(own, f"{out_dir}/bulletins", generated_on, bulletin_cfg)

@@ -32,6 +32,7 @@ from tonkm.functions.numbers import month_text, round_exact
 from tonkm.operators import cells as C
 from tonkm.operators import panel as P
 from tonkm.operators.robust import index_score, robust_scores
+from tonkm.sources.workspace import shared_dir
 
 
 class CorridorIndex:
@@ -150,16 +151,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Checkpoints into the session's shared checkpoint folder
     (``spark.checkpoint.dir``), so a lost executor never recomputes the fact
-    scan behind it; without a configured folder the frame is persisted instead.
+    scan behind it; a session without one is an error.
     """
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            sc.setCheckpointDir(configured)
-    if sc.getCheckpointDir() is not None:
-        return df.checkpoint(eager=True)
-    return df.persist()
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
 
 
 def index_from_cells(cells: DataFrame, cfg: IndexConfig = IndexConfig(),

@@ -20,13 +20,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonkm.config import IngestConfig
 from tonkm.operators import quality as Q
 from tonkm.sources import workbooks as W
-from tonkm.sources.extracts import extract_months, write_extracts
+from tonkm.sources.extracts import extract_months, read_extracts, write_extracts
+from tonkm.sources.workspace import path_exists
 
 log = logging.getLogger(__name__)
 
@@ -56,6 +57,14 @@ def pending_files(files: DataFrame, done_facts: DataFrame | None,
     return accepted.join(done, "file_month", "left_anti").select("file_name", "file_month", "headers")
 
 
+def with_written_months(done_facts: DataFrame | None, spark: SparkSession, extract_path: str) -> DataFrame | None:
+    """The months of the stored extracts and of those already written under ``extract_path``."""
+    if not path_exists(spark, extract_path):
+        return done_facts
+    written = extract_months(read_extracts(spark, extract_path))
+    return written if done_facts is None else extract_months(done_facts).unionByName(written)
+
+
 def pending_stats(files: DataFrame, rows: DataFrame, done_facts: DataFrame | None,
                   cfg: IngestConfig = IngestConfig()) -> tuple[DataFrame, DataFrame]:
     """Check counts of every pending file, and the pending files' decoded rows."""
@@ -75,12 +84,14 @@ def monthly_ingest(files: DataFrame, rows: DataFrame, done_facts: DataFrame | No
                    raise_on_failure: bool = True) -> DataFrame:
     """Run the ingest and return its report.
 
-    ``done_facts`` are the extracts already stored (their months are skipped);
-    new months are written under ``extract_path``. The report has one row per
+    ``done_facts`` are the extracts already stored. Their months are skipped, and
+    so are those that an earlier run wrote under ``extract_path``, where new months
+    go. The report has one row per
     pending accepted file: month, file_name, rows, status ('written' or
     'failed'), failed_check (first failing check) and warning.
     """
     spark = files.sparkSession
+    done_facts = with_written_months(done_facts, spark, extract_path)
     for name in skipped_names(files, cfg):
         log.warning("skipped %s: the name does not match %s", name, cfg.file_pattern)
     stats, decoded = pending_stats(files, rows, done_facts, cfg)

@@ -11,18 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonkm.schema import EXTRACT_SCHEMA
+from tonkm.schema import EXTRACT_SCHEMA, HEADER_TO_COLUMN
 from tonkm.sources.tables import conform_extract
 
 
 def write_extracts(facts: DataFrame, path: str) -> None:
     """Write extract rows partitioned by month, replacing only the months present.
 
-    No shuffle by month: each task writes the months it holds, so one large
-    month is written by many tasks in parallel.
+    Rows are rebalanced by month first, so a month gets few files however many
+    tasks held its rows; adaptive execution still splits a large month over
+    several tasks.
     """
     (
-        conform_extract(facts)
+        conform_extract(facts).hint("rebalance", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
@@ -40,6 +41,23 @@ def read_extracts(spark: SparkSession, path: str) -> DataFrame:
     return conform_extract(df)
 
 
+def by_raw_headers(df: DataFrame) -> DataFrame:
+    """An extract stored under the registry's own headers, in contract names and types.
+
+    Absent headers give null and others are ignored; a file with none of the
+    contract's headers or columns is an error.
+    """
+    if not set(df.columns) & (set(HEADER_TO_COLUMN) | set(HEADER_TO_COLUMN.values())):
+        raise ValueError(f"no column of an extract among {df.columns[:10]}")
+    return conform_extract(df.select(*[F.col(f"`{c}`").alias(HEADER_TO_COLUMN.get(c, c)) for c in df.columns]))
+
+
+def import_extract_files(spark: SparkSession, paths: list[str], extract_path: str) -> DataFrame:
+    """Import an archive of extract files into the extract table; returns the imported rows."""
+    write_extracts(read_extract_files(spark, paths), extract_path)
+    return read_extracts(spark, extract_path)
+
+
 def read_extract_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Extract files written by other tools, whose inferred types may differ by month.
 
@@ -53,7 +71,7 @@ def read_extract_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     groups: dict[str, list[str]] = {}
     for p in paths:
         groups.setdefault(spark.read.parquet(p).schema.json(), []).append(p)
-    frames = [conform_extract(spark.read.parquet(*group)) for group in groups.values()]
+    frames = [by_raw_headers(spark.read.parquet(*group)) for group in groups.values()]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)

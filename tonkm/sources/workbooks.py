@@ -39,9 +39,8 @@ def accepted_files(files: DataFrame, cfg: IngestConfig = IngestConfig()) -> Data
 
     Output: file_name, file_month, headers (empty when the listing has none).
     """
-    found = discover_files(files, cfg).where("accepted")
-    return found.join(files.select("file_name", "headers"), "file_name", "inner").select(
-        "file_name", F.col("month").alias("file_month"),
+    return files.where(F.col("file_name").rlike(cfg.file_pattern)).select(
+        "file_name", F.regexp_extract("file_name", cfg.file_pattern, 1).cast("int").alias("file_month"),
         F.coalesce(F.col("headers"), F.array().cast("array<string>")).alias("headers"))
 
 

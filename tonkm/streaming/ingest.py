@@ -28,20 +28,31 @@ from tonkm.operators import quality as Q
 from tonkm.plans.ingest import pending_files
 from tonkm.schema import WORKBOOK_ROWS_SCHEMA
 from tonkm.sources import workbooks as W
-from tonkm.sources.extracts import write_extracts
+from tonkm.sources.extracts import extract_months, read_extracts, write_extracts
 from tonkm.sources.workspace import path_exists
 
 
+FILES_PER_BATCH = 64  # bounds a micro-batch when a large backlog waits
+
+
+def not_published_here(done_facts: DataFrame | None, spark: SparkSession, extract_path: str) -> DataFrame | None:
+    """Months done elsewhere. Months this stream published stay open, so that late rows reach them."""
+    if done_facts is None or not path_exists(spark, extract_path):
+        return done_facts
+    # A list of months, not a frame: the files behind it are about to be replaced.
+    published = [r.month for r in extract_months(read_extracts(spark, extract_path)).collect()]
+    return extract_months(done_facts).where(~F.col("month").isin(published))
+
+
 def stage_rows(spark: SparkSession, source: str, files: DataFrame, done_facts: DataFrame | None,
                staging: str, checkpoint: str, cfg: IngestConfig = IngestConfig(),
-               source_glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
+               source_glob: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH) -> None:
     """Run the stream over what is available in ``source`` and stage decoded rows."""
     positions = W.header_positions(pending_files(files, done_facts, cfg))
     reader = spark.readStream.schema(WORKBOOK_ROWS_SCHEMA)
     if source_glob:
         reader = reader.option("pathGlobFilter", source_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     decoded = W.decode_rows(reader.parquet(source), positions)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -88,13 +99,16 @@ def publish(spark: SparkSession, files: DataFrame, done_facts: DataFrame | None,
 
 def streaming_ingest(spark: SparkSession, source: str, files: DataFrame, done_facts: DataFrame | None,
                      out_dir: str, cfg: IngestConfig = IngestConfig(), source_glob: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Stage what has arrived, publish valid months, and return their rows.
 
     ``out_dir`` holds ``checkpoint/``, ``staging/`` and ``extracts/``; call
-    again with the same folder to resume after a stop.
+    again with the same folder to resume after a stop. A month that this folder's
+    stream published is published again as a whole when more of its rows arrive,
+    also if ``done_facts`` has it by then.
     """
     staging = f"{out_dir}/staging"
+    done_facts = not_published_here(done_facts, spark, f"{out_dir}/extracts")
     stage_rows(spark, source, files, done_facts, staging, f"{out_dir}/checkpoint", cfg,
                source_glob, max_files_per_trigger)
     if not path_exists(spark, staging):

@@ -28,7 +28,7 @@ def brute(rows, config):
     mean, df = sum(map(len, texts.values())) / len(texts), Counter(w for ws in texts.values() for w in set(ws))
     out = {}
     for q in (i for i in texts if i % 20 == 0):
-        known = {w: n * math.log((len(texts) + 1) / df[w]) for w, n in Counter(texts[q]).items() if df[w] >= 2}
+        known = {w: (1 + math.log(n)) * math.log((len(texts) + 1) / df[w]) for w, n in Counter(texts[q]).items() if df[w] >= 2}
         cut = sorted(known.values(), reverse=True)[: config.query_words]
         assert len(known) <= config.query_words or sorted(known.values(), reverse=True)[config.query_words] < cut[-1], "made-up texts must have no tie here"
         query, scores = [w for w, v in known.items() if v >= cut[-1]], Counter()

@@ -32,9 +32,9 @@ class SearchConfig:
     k: int = 10
     k1: float = 1.2
     b: float = 0.75
-    query_words: int = 12        # of a document that is the query: those with the highest tf-idf ...
+    query_words: int = 12        # of a document that is the query: those with the highest (1 + ln tf) idf ...
     least_documents: int = 2     # ... among words in at least so many documents
-    shard_documents: int = 50_000
+    shard_documents: int = 10_000
 
 
 def terms_of(text: Column) -> Column:
@@ -172,7 +172,7 @@ def similar_to(docs: DataFrame, chosen: Column, config: SearchConfig = SearchCon
     totals = (total.n, max(total.mean or 0, 1.0))
     frequency = (term_counts(docs, bitmap_of(asked.select(F.col("term").alias("name"))), id_col, text_col)
                  .groupBy("term").agg(F.count("*").alias("df")).where(F.col("df") >= config.least_documents))
-    telling = F.col("tf") * F.log(F.lit(totals[0] + 1) / F.col("df"))
+    telling = (1 + F.log("tf")) * F.log(F.lit(totals[0] + 1) / F.col("df"))
     rank = F.row_number().over(Window.partitionBy("id").orderBy(telling.desc(), "term"))
     queries = stored(asked.groupBy("id", "term").agg(F.sum("tf").alias("tf")).join(frequency, "term").withColumn("rank", rank)
                      .where(F.col("rank") <= config.query_words).select(F.col("id").alias("query_id"), "term", "df"), "queries")

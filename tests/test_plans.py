@@ -11,7 +11,7 @@ from tonkm.config import IndexConfig
 from tonkm.operators import facts as FX
 from tonkm.operators import panel as P
 from tonkm.operators.cells import aggregate_cells
-from tonkm.plans.cycle import cells_by_cut
+from tonkm.plans.cycle import cells_by_cut, top_by_cut
 from tonkm.sources.tables import freight_extract
 
 
@@ -48,12 +48,20 @@ def test_top_corridors_keep_only_the_first_per_task(spark, sf001):
     # One scope: each task keeps its own top_n before the single-partition merge.
     assert f"TakeOrderedAndProject(limit={ix.cfg.top_n}" in plan_text(P.top_members(ix.cells, ix.cfg))
     # Many scopes: a partial per-scope limit runs before the exchange on the scope key.
-    scoped = plan_text(P.top_members(cells_by_cut(ix.cells, freight_extract(spark, sf001)), ix.cfg, ("as_of",)))
+    scoped = plan_text(top_by_cut(ix.cells, ix.cfg))
     partial = scoped.index(f"row_number(), {ix.cfg.top_n}, Partial")
     exchange = scoped.index("Exchange hashpartitioning(as_of")
     assert exchange < partial
 
 
+def test_backfill_expands_only_top_corridors(spark, sf001):
+    cells = Q.corridor_index(spark, sf001).cells
+    cfg = IndexConfig(top_n=5)
+    expanded = cells_by_cut(cells, top_by_cut(cells, cfg))
+    months = cells.select("month").distinct().count()
+    assert 0 < expanded.count() <= cfg.top_n * months * (months + 1) / 2
+
+
 def test_quality_checks_are_one_aggregation(spark, sf001):
     plan = plan_text(I.quality_report(spark, sf001))
     assert plan.count("workbook_rows.parquet") == 1

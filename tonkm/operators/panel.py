@@ -28,13 +28,21 @@ def top_members(cells: DataFrame, cfg: IndexConfig = IndexConfig(),
     """The top corridors of each scope with their rank, trips, density and light flag.
 
     One aggregation of the cells gives each corridor's whole-history trips and
-    kilograms; the row-number filter keeps the first ``top_n`` by trips (ties by
-    label, ascending by code point) and lets Spark keep only that many per task
-    before the final exchange. A corridor with zero trips has no density and is
-    never light. Output: by…, rank, corridor, trips, density, light.
+    kilograms. Output: that of ``rank_members``.
+    """
+    return rank_members(cells.groupBy(*by, "corridor").agg(
+        F.sum("trips").cast("long").alias("trips"), F.sum("kg").alias("kg")), cfg, by)
+
+
+def rank_members(totals: DataFrame, cfg: IndexConfig = IndexConfig(),
+                 by: Sequence[str] = ()) -> DataFrame:
+    """The first ``top_n`` corridors of each scope by total trips.
+
+    ``totals`` has one row (by…, corridor, trips, kg) per corridor. Ties go by
+    label, ascending by code point. The row-number filter lets Spark keep only
+    ``top_n`` per task before the final exchange. A corridor with zero trips has
+    no density and is never light. Output: by…, rank, corridor, trips, density, light.
     """
-    totals = cells.groupBy(*by, "corridor").agg(
-        F.sum("trips").cast("long").alias("trips"), F.sum("kg").alias("kg"))
     order = Window.partitionBy(*by).orderBy(F.desc("trips"), F.asc("corridor"))
     density = F.try_divide(F.col("kg") / 1000, F.col("trips"))
     return (

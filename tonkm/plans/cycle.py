@@ -4,11 +4,10 @@
 new extracts, writes the index document and publishes that month's bulletin.
 
 ``index_backfill`` restates the index as of every month A using only extracts
-up to A. Instead of running the index once per month, the monthly cells are
-computed once and each cell is given to every cut at or after its month
-(a cell of month m belongs to the cuts A ≥ m); the whole index then runs once,
-keyed by the cut. Cells are bounded by months × corridors, so the expansion is
-at most months² × corridors / 2 small rows and never touches fact rows.
+up to A. The facts are read once, into monthly cells. Running totals give each
+cut's top corridors, only those corridors' cells are given to the cuts at or
+after their month, and the whole index then runs once, keyed by the cut. The
+expansion is at most ``top_n`` × months² / 2 small rows.
 """
 
 from __future__ import annotations
@@ -19,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonkm.config import BulletinConfig, IndexConfig, IngestConfig
+from tonkm.functions.text import corridor_label
 from tonkm.operators import facts as FX
+from tonkm.operators import panel as P
 from tonkm.operators.cells import aggregate_cells
 from tonkm.plans import bulletin as PB
 from tonkm.plans import index as IX
@@ -31,16 +32,29 @@ from tonkm.sources.workspace import path_exists
 CUT = "as_of"
 
 
-def cells_by_cut(cells: DataFrame, facts: DataFrame) -> DataFrame:
-    """Every cell once per cut at or after its month; the cuts are the facts' months.
+def top_by_cut(cells: DataFrame, cfg: IndexConfig = IndexConfig()) -> DataFrame:
+    """The top corridors as of every month of the cells, from running totals.
 
-    The list of months is one small aggregate over the (pruned) month column,
-    brought in as a scalar; a month without eligible rows is still a cut.
+    A corridor's totals hold from one of its months until its next, so it has one
+    row per cut. A cell without a corridor only makes its month a cut.
     """
-    months = facts.agg(F.array_sort(F.collect_set("month")).alias("m")).select("m").scalar()
-    with_cuts = cells.select("*", months.alias("_cuts"))
-    return with_cuts.select(F.explode(F.filter("_cuts", lambda a: a >= F.col("month"))).alias(CUT),
-                            *cells.columns)
+    months = cells.agg(F.array_sort(F.collect_set("month")).alias("m")).select("m").scalar()
+    history = Window.partitionBy("corridor").orderBy("month")
+    totals = cells.where(F.col("corridor").isNotNull()).select(
+        "corridor", "month", F.lead("month").over(history).alias("_next"), months.alias("_cuts"),
+        F.sum("trips").over(history).alias("trips"), F.sum("kg").over(history).alias("kg"))
+    holds = lambda cut: (cut >= F.col("month")) & (F.col("_next").isNull() | (cut < F.col("_next")))
+    return P.rank_members(totals.select(F.explode(F.filter("_cuts", holds)).alias(CUT), "corridor", "trips", "kg"),
+                          cfg, (CUT,))
+
+
+def cells_by_cut(cells: DataFrame, members: DataFrame) -> DataFrame:
+    """The cells of each cut's top corridors, up to the cut.
+
+    ``members`` has at most ``top_n`` corridors per month of history, so it is broadcast.
+    """
+    return cells.join(F.broadcast(members.select(CUT, "corridor")), "corridor") \
+        .where(F.col("month") <= F.col(CUT)).select(CUT, *cells.columns)
 
 
 def index_backfill(facts: DataFrame, cfg: IndexConfig = IndexConfig()) -> DataFrame:
@@ -50,9 +64,11 @@ def index_backfill(facts: DataFrame, cfg: IndexConfig = IndexConfig()) -> DataFr
     density. Cuts are the months present in the facts; a cut without a panel
     period gives no rows.
     """
-    cells = IX.materialize(aggregate_cells(FX.corridor_rows(facts, cfg)))
-    ix = IX.index_from_cells(cells_by_cut(cells, facts), cfg, (CUT,))
-    return IX.latest_snapshot(ix)
+    # Rows that do not count keep a null corridor: their month is still a cut.
+    label = F.when(FX.eligible_condition(cfg), corridor_label("origin_name", "dest_name"))
+    cells = IX.materialize(aggregate_cells(facts.withColumn("corridor", label)))
+    members = IX.materialize(top_by_cut(cells, cfg))
+    return IX.latest_snapshot(IX.index_from_cells(cells_by_cut(cells, members), cfg, (CUT,), members))
 
 
 def membership_changes(backfill: DataFrame) -> DataFrame:

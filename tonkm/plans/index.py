@@ -45,10 +45,12 @@ class CorridorIndex:
     join of those, so a query pays only for the stages it needs.
     """
 
-    def __init__(self, cells: DataFrame, cfg: IndexConfig, by: Sequence[str] = ()):
+    def __init__(self, cells: DataFrame, cfg: IndexConfig, by: Sequence[str] = (),
+                 members: DataFrame | None = None):
         self.cfg = cfg
         self.by = tuple(by)
         self._raw_cells = cells
+        self._members = members
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -58,6 +60,8 @@ class CorridorIndex:
     @cached_property
     def members(self) -> DataFrame:
         """by…, rank, corridor, trips, density, light of the top corridors."""
+        if self._members is not None:
+            return self._members
         return materialize(P.top_members(self.cells, self.cfg, self.by))
 
     @property
@@ -160,9 +164,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def index_from_cells(cells: DataFrame, cfg: IndexConfig = IndexConfig(),
-                     by: Sequence[str] = ()) -> CorridorIndex:
-    """The index over (by…, month, corridor) cells."""
-    return CorridorIndex(cells, cfg, by)
+                     by: Sequence[str] = (), members: DataFrame | None = None) -> CorridorIndex:
+    """The index over (by…, month, corridor) cells.
+
+    With ``members`` (shaped like ``top_members``) the top corridors are known,
+    and the cells need only hold theirs.
+    """
+    return CorridorIndex(cells, cfg, by, members)
 
 
 def latest_snapshot(ix: CorridorIndex) -> DataFrame:

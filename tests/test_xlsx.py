@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import zipfile
 
 from tonkm.catalog import ingest as I
 from tonkm.operators import quality as Q
 from tonkm.sources import workbooks as WB
-from tonkm.sources.xlsx import read_workbook_folder
+from tonkm.sources.xlsx import decode_files, read_workbook_folder
 
 CT = """<?xml version="1.0" encoding="UTF-8"?><Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types"/>"""
 WB_XML = """<?xml version="1.0" encoding="UTF-8"?>
@@ -69,3 +70,45 @@ def test_decodes_first_sheet_with_gaps_and_shared_strings(spark, scratch):
     stats = Q.file_stats(decoded, accepted)
     assert Q.check_label_share(stats).first().blank_share == 0.5
     assert Q.check_numeric(stats).where("column = 'KILOGRAMOS'").first().bad == 0
+
+
+def test_decodes_workbooks_of_a_table(spark, scratch):
+    header = ["MES", "MERCANCIA"]
+    text = lambda t: f'<c t="inlineStr"><is>{t}</is></c>'
+    rows = [
+        (2, ["<c><v>2.50</v></c>", text('<r><t>CA</t></r><r><t xml:space="preserve">FÉ </t></r>')]),
+        (5, ['<c r="B5" t="s"><v>2</v></c>']),
+        (9, ['<c r="A9"/>']),
+    ]
+    book = os.path.join(scratch, "book.xlsx")
+    write_book(book, header, rows, header + ["</t><rPh sb='0' eb='1'><t>hint</t></rPh><t>SAL"])
+    only_header = os.path.join(scratch, "header.xlsx")
+    write_book(only_header, header, [], header)
+    broken = os.path.join(scratch, "broken.xlsx")
+    write_book(broken, header, [(2, ["<c><v>1</v></c>"]), (3, ["<c><v>1</c>"])], header)  # damaged on purpose
+    content = lambda path: open(path, "rb").read()
+    files = spark.createDataFrame([
+        (1, "crudo/a/EstadisticasRNDC_202601.xlsx", content(book)),
+        (2, "crudo/b/EstadisticasRNDC_202601.xlsx", content(only_header)),
+        (3, "crudo/a/EstadisticasRNDC_202602.xlsx", content(broken)),
+        (4, "crudo/a/EstadisticasRNDC_202603.xlsx", None),
+        (5, "crudo/a/EstadisticasRNDC_202601 (1).xlsx", content(book)),
+        (6, None, content(book)),
+    ], "file_id long, path string, content binary")
+    got = decode_files(files).collect()
+    assert sorted((r.file_id, r.month, r.sheet_row, r.headers, r.cells) for r in got if r.problem is None) == [
+        (1, 202601, 2, header, ["2.50", "CAFÉ "]),
+        (1, 202601, 3, header, [None, None]),
+        (1, 202601, 4, header, [None, None]),
+        (1, 202601, 5, header, [None, "SAL"]),
+    ]
+    assert sorted((r.file_id, r.sheet_row) for r in got if r.problem is not None) == [(3, None), (4, None)]
+
+
+def test_unreadable_workbooks_are_logged(spark, odd, caplog):
+    with caplog.at_level(logging.WARNING, logger="tonkm.catalog.ingest"):
+        rows = I.decode_xlsx(spark, odd)
+    assert "could not read the workbook of 202406" in caplog.text
+    assert rows.where("month = 202406").isEmpty()
+    assert rows.where("size(headers) != size(cells)").isEmpty()
+    assert rows.groupBy("file_id", "sheet_row").count().where("count > 1").isEmpty()

@@ -8,6 +8,8 @@ fresh folder inside the session's shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,11 @@ from tonkm.sources import extracts as E
 from tonkm.sources import tables as T
 from tonkm.sources import workbooks as W
 from tonkm.sources.workspace import is_folder, new_run_dir
+from tonkm.sources.xlsx import decode_files
 from tonkm.streaming import ingest as SI
 
+log = logging.getLogger(__name__)
+
 
 def discover_files(spark: SparkSession, tables_dir: str, cfg: IngestConfig = IngestConfig()) -> DataFrame:
     """Workbooks of the raw folder, each month taken from an accepted name."""
@@ -38,6 +43,21 @@ def _accepted_positions(spark: SparkSession, tables_dir: str, cfg: IngestConfig)
     return W.header_positions(W.accepted_files(T.workbook_files(spark, tables_dir), cfg))
 
 
+def decode_xlsx(spark: SparkSession, tables_dir: str, cfg: IngestConfig = IngestConfig()) -> DataFrame:
+    """Sheet rows of the raw workbooks (``workbook_binaries``), with each file's headers.
+
+    The rows are decoded once, into the shared folder. Files that cannot be read
+    are logged as warnings, with the reason.
+    """
+    path = new_run_dir(spark, "sheets")
+    decoded = decode_files(T.workbook_binaries(spark, tables_dir), cfg)
+    decoded.write.parquet(path)
+    rows = spark.read.schema(decoded.schema).parquet(path)
+    for r in rows.where(F.col("problem").isNotNull()).select("file_id", "month", "problem").toLocalIterator():
+        log.warning("could not read the workbook of %s (file %s): %s", r.month, r.file_id, r.problem)
+    return rows.where(F.col("problem").isNull()).drop("problem")
+
+
 def decode_workbooks(spark: SparkSession, tables_dir: str, cfg: IngestConfig = IngestConfig()) -> DataFrame:
     """Sheet rows of accepted workbooks as named text cells, tagged with the file's month."""
     decoded = W.decode_rows(T.workbook_rows(spark, tables_dir), _accepted_positions(spark, tables_dir, cfg))

@@ -40,11 +40,15 @@ def workbook_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "workbook_files")
 
 
+def workbook_binaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "workbook_binaries")
+
+
 def index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "index_documents")
 
 
 __all__ = [
     "EXTRACT_COLUMNS", "conform_extract", "freight_extract", "index_documents", "read_table",
-    "table_path", "workbook_files", "workbook_rows",
+    "table_path", "workbook_binaries", "workbook_files", "workbook_rows",
 ]

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tonkm.llm.search import UNIT, SearchConfig, ShardIndex, similar_to
 
@@ -11,15 +12,17 @@ from tonkm.llm.search import UNIT, SearchConfig, ShardIndex, similar_to
 def test_pruned_search_equals_scoring_everything():
     rng = random.Random(7)
     for _ in range(60):
+        ids = np.array(rng.sample(range(5000), 900))
         rows = {(t, d): rng.choice((1, 2, 3, 50, 1000)) for t in range(8) for d in rng.sample(range(900), rng.choice((1, 5, 80, 700)))}
-        index = ShardIndex(*(np.array(x) for x in zip(*((t, d, s) for (t, d), s in rows.items()))))
-        terms, k, out = rng.sample(range(10), rng.randint(1, 6)), rng.choice((1, 3, 10)), rng.randrange(900)
+        index = ShardIndex(ids, 10, *(np.array(x) for x in zip(*((t, d, s) for (t, d), s in rows.items()))))
+        terms, k, out, bar = rng.sample(range(10), rng.randint(1, 6)), rng.choice((1, 3, 10, 100)), int(rng.choice(ids)), rng.choice((0, 0, 60))
+        weights = [rng.choice((1, 1, 7)) for _ in terms]
         scores = Counter()
         for (t, d), s in rows.items():
-            if t in terms and d != out:
-                scores[d] += s
-        want = sorted(((s, d) for d, s in scores.items()), key=lambda x: (-x[0], x[1]))[:k]
-        assert index.search(terms, k, out) == want
+            if t in terms and ids[d] != out:
+                scores[int(ids[d])] += s * weights[terms.index(t)]
+        want = sorted(((d, s) for d, s in scores.items() if s > bar), key=lambda x: (-x[1], x[0]))[:k]
+        assert list(zip(*(x.tolist() for x in index.search(np.array(terms), np.array(weights), k, bar, out)))) == want
 
 
 def brute(rows, config):
@@ -43,7 +46,7 @@ def brute(rows, config):
 
 def test_hits_equal_a_brute_force_search(spark):
     rng = random.Random(3)
-    config = SearchConfig(k=5, query_words=400, shard_documents=30)
+    config = SearchConfig(k=5, query_words=400, shard_documents=30, query_block=4, first_share=3)
     rows = [(i, " ".join(f"w{int(rng.paretovariate(0.7)) % 300}" + rng.choice(["", ",", "."]) for _ in range(rng.randrange(60)))) for i in range(200)]
     rows[20], rows[40], rows[61] = (20, None), (40, "alone"), (61, rows[60][1])
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as term", "2 as score")
@@ -55,3 +58,9 @@ def test_hits_equal_a_brute_force_search(spark):
         assert np.allclose([r.score * UNIT for r in got.get(q, [])], scores, atol=len(scores) + 60), q
     assert got[60][0].doc_id == 61 and 20 not in got and 40 not in got
     assert similar_to(docs.limit(0), docs.doc_id % 20 == 0).count() == 0
+
+
+def test_rows_with_equal_ids_and_without_an_id(spark):
+    rows = [(20, "red stone"), (20, "blue stone"), (1, "red moss"), (1, "red moss"), (2, "blue"), (None, "red"), (3, "grey")]
+    got = similar_to(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 20 == 0).orderBy("rank").collect()
+    assert [(r.query_id, r.rank, r.doc_id) for r in got] == [(20, 1, 2), (20, 2, 1), (20, 3, 1)]

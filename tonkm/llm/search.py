@@ -2,17 +2,19 @@
 
 Document counts, lengths and document frequencies are taken over the whole corpus,
 so scores of all shards compare and the best of each shard merge exactly. Scores
-are whole numbers inside, which makes the bounds of WAND exact as well. Only
-postings of words that a query asks for are shuffled, and a query visits only
-shards that hold one of its words.
+are whole numbers inside, which makes the bounds of WAND exact as well.
+
+Texts are split into words once. A shard is whatever documents a task reads
+together, so postings are never shuffled. Queries come to the shards in blocks of
+bounded size. A first search over a small share of the documents gives each query a
+score that its k best reach at least; with it, most shards and blocks are skipped.
 """
 
 from __future__ import annotations
 
-import heapq
-from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tonkm.llm.common import stored
-from tonkm.llm.shared_names import bitmap_of, passes
+from tonkm.llm.shared_names import bitmap_of, passes, spread
 
 BLOCK = 64
-UNIT = 1_000_000  # a score of 1
+UNIT = 1_000_000  # a weight of 1; scores are products of two weights
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,9 @@ class SearchConfig:
     b: float = 0.75
     query_words: int = 12        # of a document that is the query: those with the highest (1 + ln tf) idf ...
     least_documents: int = 2     # ... among words in at least so many documents
-    shard_documents: int = 10_000
+    shard_documents: int = 20_000
+    query_block: int = 100_000   # queries that go to all shards together
+    first_share: int = 16        # one document in so many is searched first
 
 
 def terms_of(text: Column) -> Column:
@@ -43,121 +47,194 @@ def terms_of(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def term_counts(docs: DataFrame, wanted: np.ndarray | None, id_col: str, text_col: str) -> DataFrame:
-    """Rows (id, term, tf, length) of each document's different words, of those in the bitmap ``wanted``."""
-    bitmap = docs.sparkSession.sparkContext.broadcast(wanted)
+def term_counts(docs: DataFrame, asks: Column, id_col: str, text_col: str) -> DataFrame:
+    """One row (id, asks, length, terms, tfs) per document: its different words and how often it has each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, terms = batch.column(0).to_numpy(), batch.column(1)
-            offsets, values = terms.offsets.to_numpy(), terms.values.to_numpy()
-            for first in range(0, len(ids), 500):
-                edges = offsets[first:first + 501]
-                part, lengths = values[edges[0]:edges[-1]], np.diff(edges)
-                row = np.repeat(np.arange(len(lengths)), lengths)
-                if bitmap.value is not None:
-                    keep = passes(bitmap.value, part.view(np.uint64))
-                    part, row = part[keep], row[keep]
-                order = np.lexsort((part, row))
-                part, row = part[order], row[order]
-                at = np.flatnonzero(np.r_[True, (part[1:] != part[:-1]) | (row[1:] != row[:-1])]) if len(part) else np.zeros(0, np.int64)
-                yield pa.record_batch({"id": ids[first + row[at]], "term": part[at], "tf": np.diff(np.r_[at, len(part)]),
-                                       "length": lengths[row[at]].astype(np.int64)})
-
-    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), terms_of(F.col(text_col)).alias("terms"))
-    return rows.mapInArrow(run, "id long, term long, tf long, length long")
+            for first in range(0, len(batch), 500):
+                part = batch.slice(first, 500)
+                lengths = np.diff(part.column(2).offsets.to_numpy())
+                terms, row = part.column(2).flatten().to_numpy(), np.repeat(np.arange(len(part)), lengths)
+                order = np.lexsort((terms, row))
+                terms, row = terms[order], row[order]
+                at = np.flatnonzero(np.r_[True, (terms[1:] != terms[:-1]) | (row[1:] != row[:-1])][: len(terms)])
+                offsets = pa.array(np.searchsorted(row[at], np.arange(len(part) + 1)), pa.int32())
+                yield pa.record_batch({
+                    "id": part.column(0), "asks": part.column(1), "length": pa.array(lengths, pa.int64()),
+                    "terms": pa.ListArray.from_arrays(offsets, pa.array(terms[at])),
+                    "tfs": pa.ListArray.from_arrays(offsets, pa.array(np.diff(np.r_[at, len(terms)]), pa.int32()))})
+
+    rows = docs.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).cast("long").alias("id"), F.coalesce(asks, F.lit(False)).alias("asks"), terms_of(F.col(text_col)).alias("terms"))
+    return rows.mapInArrow(run, "id long, asks boolean, length long, terms array<long>, tfs array<int>")
+
+
+def document_frequencies(counts: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """Rows (term, df) of the words in the bitmap ``wanted``."""
+    bitmap = counts.sparkSession.sparkContext.broadcast(wanted)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = batch.column(0).flatten().to_numpy()
+            terms, n = np.unique(terms[passes(bitmap.value, terms.view(np.uint64))], return_counts=True)
+            yield pa.record_batch({"term": terms, "n": n})
+
+    return counts.select("terms").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("df"))
+
+
+@dataclass(frozen=True)
+class QueryBlock:
+    """Queries as rows of equal width. ``terms`` are places in the sorted ``words``; spare ones weigh nothing."""
+
+    ids: np.ndarray
+    words: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+    bars: np.ndarray             # only scores above it count
+
+    @staticmethod
+    def of(rows: pa.Table) -> QueryBlock:
+        """From rows (query_id, terms, weights)."""
+        lists = rows.column("terms").combine_chunks()
+        sizes = np.diff(lists.offsets.to_numpy())
+        words, places = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        at = np.repeat(np.arange(len(sizes)), sizes), spread(np.zeros(len(sizes), np.int64), sizes)
+        terms, weights = np.zeros((2, len(sizes), max(sizes, default=0)), np.int64)
+        terms[at], weights[at] = places, rows.column("weights").combine_chunks().flatten().to_numpy()
+        return QueryBlock(rows.column("query_id").to_numpy(), words, terms, weights, np.zeros(len(sizes), np.int64))
 
 
 class ShardIndex:
-    """Postings of one shard: documents in order, whole-number scores, and the best score of each block."""
-
-    def __init__(self, terms: np.ndarray, docs: np.ndarray, scores: np.ndarray) -> None:
-        order = np.lexsort((docs, terms))
-        terms, docs, scores = terms[order], docs[order], scores[order]
-        at = np.flatnonzero(np.r_[True, terms[1:] != terms[:-1]]) if len(terms) else np.zeros(0, np.int64)
-        self.lists = {}
-        for term, a, b in zip(terms[at].tolist(), at, np.r_[at[1:], len(terms)]):
-            best = np.maximum.reduceat(scores[a:b], np.arange(0, b - a, BLOCK)).tolist()
-            self.lists[term] = (docs[a:b].tolist(), scores[a:b].tolist(), best, max(best))
-
-    def search(self, terms: list[int], k: int, leave_out: int | None = None) -> list[tuple[int, int]]:
-        """The k best (score, document), higher scores first and smaller ids first among equals."""
-        cursors = [[docs[0], 0, docs, scores, best, most] for docs, scores, best, most in
-                   (self.lists[t] for t in dict.fromkeys(terms) if t in self.lists)]
-        top: list[tuple[int, int]] = []              # smallest first; ids negated
-        bar = 0
-
-        def forward(c: list, doc: int) -> None:
-            c[1] = bisect_left(c[2], doc, c[1])
-            c[0] = c[2][c[1]] if c[1] < len(c[2]) else None
-
-        while cursors:
-            cursors.sort(key=lambda c: c[0])
-            bound = 0
-            for pivot, c in enumerate(cursors):
-                bound += c[5]
-                if bound > bar:
-                    break
-            else:
-                break                                # nothing left can reach the k-th score
-            doc = cursors[pivot][0]
-            while pivot + 1 < len(cursors) and cursors[pivot + 1][0] == doc:
-                pivot += 1
-            ahead = cursors[: pivot + 1]
-            block_at = [bisect_left(c[2], doc, c[1]) // BLOCK for c in ahead]
-            if sum(c[4][at] for c, at in zip(ahead, block_at) if at < len(c[4])) <= bar:
-                # These blocks cannot reach it together: go on after the first of them to end.
-                ends = [c[2][min((at + 1) * BLOCK, len(c[2])) - 1] + 1 for c, at in zip(ahead, block_at) if at < len(c[4])]
-                if pivot + 1 < len(cursors):
-                    ends.append(cursors[pivot + 1][0])
-                following = max(min(ends), doc + 1)
-            else:
-                for c in ahead:
-                    forward(c, doc)
-                score = sum(c[3][c[1]] for c in ahead if c[0] == doc)
-                if doc != leave_out and (len(top) < k or score > bar):
-                    (heapq.heappush if len(top) < k else heapq.heapreplace)(top, (score, -doc))
-                    bar = top[0][0] if len(top) == k else 0
-                following = doc + 1
-            for c in ahead:
-                if c[0] is not None and c[0] < following:
-                    forward(c, following)
-            cursors = [c for c in cursors if c[0] is not None]
-        return sorted(((s, -d) for s, d in top), key=lambda x: (-x[0], x[1]))
-
-
-def top_documents(docs: DataFrame, queries: DataFrame, totals: tuple[int, float], config: SearchConfig = SearchConfig(),
-                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The ``k`` best documents (query_id, rank, id, score) for each query, without the query itself.
+    """Postings of one shard, with the best weight of each word in the shard and in each block of documents.
 
-    ``queries`` has rows (query_id, term, df): a word's digest and the number of
-    documents with it. ``totals`` are the number of documents and their mean length.
-    Documents without any of a query's words are no hits. Rows with equal ids are
-    one document; rows without an id are left out.
+    Postings are (term, row, weight); ``ids`` has the document of each row and
+    ``n_terms`` is the number of terms there are.
     """
-    count, mean = totals
-    terms = queries.groupBy("term").agg(F.max("df").alias("df"))
-    norm = F.col("tf") + config.k1 * (1 - config.b + config.b * F.col("length") / mean)
-    idf = F.log1p((count - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    shard = F.pmod(F.xxhash64("id"), F.lit(max(1, -(-count // config.shard_documents)))).cast("int")
-    postings = stored(
-        term_counts(docs, bitmap_of(terms.select(F.col("term").alias("name"))), id_col, text_col)
-        .groupBy("id", "term").agg(F.sum("tf").alias("tf"), F.sum("length").alias("length")).join(terms, "term")
-        .select("term", "id", F.round(UNIT * idf * F.col("tf") * (config.k1 + 1) / norm).cast("long").alias("score"), shard.alias("shard")), "postings")
-    visits = (queries.join(postings.select("term", F.col("shard").alias("place")).distinct(), "term").groupBy("place", "query_id")
-              .agg(F.sort_array(F.collect_set("term")).alias("terms")))
-    k = config.k
-
-    def search(index: pa.Table, asked: pa.Table) -> pa.Table:
-        own = ShardIndex(*(index.column(c).to_numpy() for c in ("term", "id", "score")))
-        rows = [(q, doc, score) for q, terms in zip(asked.column("query_id").to_pylist(), asked.column("terms").to_pylist())
-                for score, doc in own.search(terms, k, q)]
-        return pa.table({c: pa.array([r[i] for r in rows], pa.int64()) for i, c in enumerate(("query_id", "id", "score"))})
-
-    found = postings.groupBy("shard").cogroup(visits.groupBy("place")).applyInArrow(search, "query_id long, id long, score long")
+
+    def __init__(self, ids: np.ndarray, n_terms: int, terms: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> None:
+        order = np.lexsort((rows, terms))
+        self.ids, self.rows, self.weights = ids, rows[order], weights[order]
+        self.starts = np.searchsorted(terms[order], np.arange(n_terms + 1))
+        self.best = np.zeros(n_terms, np.int64)
+        held = np.flatnonzero(np.diff(self.starts))
+        if len(held):
+            self.best[held] = np.maximum.reduceat(self.weights, self.starts[held])
+        self.edges = np.arange(0, len(ids) + BLOCK, BLOCK)
+        self.blocks: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def blocks_of(self, term: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where each block's postings of a term begin, and the best weight in each block."""
+        if term not in self.blocks:
+            a, b = self.starts[term], self.starts[term + 1]
+            cuts = a + np.searchsorted(self.rows[a:b], self.edges)
+            best, held = np.zeros(len(cuts) - 1, np.int64), np.flatnonzero(np.diff(cuts))
+            best[held] = np.maximum.reduceat(self.weights[:b], cuts[held])
+            self.blocks[term] = cuts, best
+        return self.blocks[term]
+
+    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, bar: int = 0, leave_out: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the k best documents above ``bar``, higher scores first and smaller ids first among equals.
+
+        The most promising blocks are scored first, as many as hold k documents;
+        then only blocks whose words together can still reach the k-th score.
+        """
+        held = [(w, *self.blocks_of(t)) for t, w in zip(terms.tolist(), weights.tolist()) if w and self.best[t]]
+        ids, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        if not held:
+            return ids, scores
+        bounds = sum(w * best for w, _, best in held)
+        live = np.flatnonzero(bounds > bar)
+        live = live[np.argsort(-bounds[live], kind="stable")]
+        size = 1 + k // BLOCK
+        while len(live):
+            now, live = np.sort(live[:size]), live[size:]
+            total = np.zeros(len(self.ids), np.int64)
+            for w, cuts, _ in held:
+                at = spread(cuts[now], cuts[now + 1] - cuts[now])
+                total[self.rows[at]] += w * self.weights[at]
+            found = np.flatnonzero(total > bar)
+            found = found[self.ids[found] != leave_out] if leave_out is not None else found
+            ids, scores = np.r_[ids, self.ids[found]], np.r_[scores, total[found]]
+            order = np.lexsort((ids, -scores))[:k]
+            ids, scores = ids[order], scores[order]
+            if len(ids) == k:
+                bar = max(bar, int(scores[-1]) - 1)  # an equal score with a smaller id still counts
+            live = live[bounds[live] > bar]
+            size *= 8
+        return ids, scores
+
+
+def hits(counts: DataFrame, block: QueryBlock, mean: float, config: SearchConfig) -> DataFrame:
+    """Rows (query_id, id, score): each shard's best documents for each query of a block."""
+    shared = counts.sparkSession.sparkContext.broadcast(block)
+
+    def index_of(batches: list[pa.RecordBatch]) -> ShardIndex:
+        table = pa.Table.from_batches(batches).combine_chunks()
+        ids, length, lists, tfs = (table.column(c).combine_chunks() for c in ("id", "length", "terms", "tfs"))
+        ids, length, words = ids.to_numpy(), length.to_numpy(), shared.value.words
+        by_length = np.argsort(length, kind="stable")   # documents of like length have like weights: closer bounds
+        row = np.empty(len(ids), np.int64)
+        row[by_length] = np.arange(len(ids))
+        terms, tf = lists.flatten().to_numpy(), tfs.flatten().to_numpy()
+        place = np.minimum(np.searchsorted(words, terms), len(words) - 1)
+        asked = np.flatnonzero(words[place] == terms)
+        doc = np.repeat(np.arange(len(ids)), np.diff(lists.offsets.to_numpy()))[asked]
+        tf = tf[asked]
+        weight = UNIT * tf * (config.k1 + 1) / (tf + config.k1 * (1 - config.b + config.b * length[doc] / mean))
+        return ShardIndex(ids[by_length], len(words), place[asked], row[doc], np.rint(weight).astype(np.int64))
+
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[ShardIndex]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= config.shard_documents:
+                yield index_of(held)
+                held = []
+        if sum(map(len, held)):
+            yield index_of(held)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = shared.value
+        bars = asked.bars.copy()
+        for index in shards(batches):
+            able = np.flatnonzero((index.best[asked.terms] * asked.weights).sum(axis=1) > bars)
+            found = []
+            for q in able.tolist():
+                ids, scores = index.search(asked.terms[q], asked.weights[q], config.k, int(bars[q]), int(asked.ids[q]))
+                if len(ids) == config.k:
+                    bars[q] = max(bars[q], scores[-1] - 1)
+                found.append((np.full(len(ids), asked.ids[q]), ids, scores))
+            if found:
+                yield pa.record_batch([pa.array(np.concatenate(c), pa.int64()) for c in zip(*found)], ["query_id", "id", "score"])
+
+    return counts.select("id", "length", "terms", "tfs").mapInArrow(run, "query_id long, id long, score long")
+
+
+def best_of(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select(
-        "query_id", "rank", F.col("id").alias(id_col), (F.col("score") / UNIT).alias("score"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def top_documents(counts: DataFrame, queries: DataFrame, mean: float, config: SearchConfig = SearchConfig()) -> DataFrame:
+    """The ``k`` best documents (query_id, rank, id, score) for each query, without the query itself.
+
+    ``counts`` are the documents' words from ``term_counts`` and ``mean`` their mean
+    length. ``queries`` has rows (query_id, terms, weights): digests of different words and their
+    idf in whole units. Documents without any of a query's words are no hits.
+    """
+    n_blocks = max(1, -(-queries.count() // config.query_block))
+    first = counts.where(F.pmod(F.xxhash64("id"), F.lit(config.first_share)) == 0)
+    parts = []
+    for n in range(n_blocks):
+        block = QueryBlock.of(queries.where(F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)) == n).toArrow())
+        if len(block.ids):
+            reached = best_of(hits(first, block, mean, config), config.k).where(F.col("rank") == config.k).select("query_id", "score").toArrow()
+            order = np.argsort(block.ids)
+            block.bars[order[np.searchsorted(block.ids, reached.column("query_id").to_numpy(), sorter=order)]] = reached.column("score").to_numpy() - 1
+            parts.append(hits(counts, block, mean, config))
+    found = reduce(DataFrame.unionAll, parts) if parts else counts.sparkSession.createDataFrame([], "query_id long, id long, score long")
+    return best_of(found, config.k).select("query_id", "rank", "id", (F.col("score") / UNIT**2).alias("score"))
 
 
 def similar_to(docs: DataFrame, chosen: Column, config: SearchConfig = SearchConfig(), id_col: str = "doc_id",
@@ -165,15 +242,19 @@ def similar_to(docs: DataFrame, chosen: Column, config: SearchConfig = SearchCon
     """For each document that ``chosen`` picks, the ``k`` documents most like it.
 
     Its query is its most telling words over the whole text. Null and empty texts
-    ask for nothing and have no hits.
+    ask for nothing and have no hits. Rows without an id are left out. Rows with equal
+    ids are documents of their own, but ask together and are no hits of each other.
     """
-    asked = stored(term_counts(docs.where(chosen), None, id_col, text_col), "query-words")
-    total = docs.agg(F.count(id_col).alias("n"), F.avg(F.when(F.col(id_col).isNotNull(), F.size(terms_of(F.col(text_col))))).alias("mean")).first()
-    totals = (total.n, max(total.mean or 0, 1.0))
-    frequency = (term_counts(docs, bitmap_of(asked.select(F.col("term").alias("name"))), id_col, text_col)
-                 .groupBy("term").agg(F.count("*").alias("df")).where(F.col("df") >= config.least_documents))
-    telling = (1 + F.log("tf")) * F.log(F.lit(totals[0] + 1) / F.col("df"))
+    counts = stored(term_counts(docs, chosen, id_col, text_col), "word-counts")
+    total = counts.agg(F.count("*").alias("n"), F.avg("length").alias("mean")).first()
+    asked = counts.where("asks").select("id", F.explode(F.arrays_zip("terms", "tfs")).alias("word")).select(
+        "id", F.col("word.terms").alias("term"), F.col("word.tfs").alias("tf"))
+    df = document_frequencies(counts, bitmap_of(asked.select(F.col("term").alias("name")))).where(F.col("df") >= config.least_documents)
+    telling = (1 + F.log("tf")) * F.log(F.lit(total.n + 1) / F.col("df"))
     rank = F.row_number().over(Window.partitionBy("id").orderBy(telling.desc(), "term"))
-    queries = stored(asked.groupBy("id", "term").agg(F.sum("tf").alias("tf")).join(frequency, "term").withColumn("rank", rank)
-                     .where(F.col("rank") <= config.query_words).select(F.col("id").alias("query_id"), "term", "df"), "queries")
-    return top_documents(docs, queries, totals, config, id_col, text_col)
+    idf = F.log1p((total.n - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    queries = (asked.groupBy("id", "term").agg(F.sum("tf").alias("tf")).join(df, "term").withColumn("rank", rank)
+               .where(F.col("rank") <= config.query_words)
+               .groupBy(F.col("id").alias("query_id")).agg(F.collect_list(F.struct("term", F.round(UNIT * idf).cast("long").alias("weight"))).alias("words"))
+               .select("query_id", F.col("words.term").alias("terms"), F.col("words.weight").alias("weights")))
+    return top_documents(counts, stored(queries, "queries"), max(total.mean or 0, 1.0), config).withColumnRenamed("id", id_col)

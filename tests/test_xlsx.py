@@ -58,6 +58,8 @@ def test_decodes_first_sheet_with_gaps_and_shared_strings(spark, scratch):
     with open(os.path.join(folder, "leame.txt"), "w") as f:
         f.write("not a workbook")  # made up for the test
     files, sheet_rows = read_workbook_folder(spark, folder)
+    for frame in (files, sheet_rows):  # decoded once, before either is read
+        assert "MapInPandas" not in frame._jdf.queryExecution().executedPlan().toString()
     listing = {r.file_name: r for r in files.collect()}
     assert listing["EstadisticasRNDC_202607.xlsx"].headers == header
     assert listing["EstadisticasRNDC_202607.xlsx"].sheet_name == "Hoja1"

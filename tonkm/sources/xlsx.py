@@ -202,14 +202,14 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, D
     """The folder listing and the sheet rows, shaped like ``workbook_files`` and ``workbook_rows``.
 
     The header is the first row of each sheet; data rows follow. Files that
-    are not workbooks are listed with null sheet name and headers. Both frames
-    decode the workbooks; an ingest that uses both should checkpoint the rows.
+    are not workbooks are listed with null sheet name and headers. The workbooks
+    are decoded here, once, into the session's checkpoint folder; both frames read from there.
     """
     listing = spark.read.format("binaryFile").load(folder).select(
         "path", F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
         F.regexp_extract("path", r"([^/]+/)[^/]+$", 1).alias("folder"),
         F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
-    sheets = read_sheets(spark, folder)
+    sheets = read_sheets(spark, folder).checkpoint()
     headers = sheets.where("is_header").select("path", "sheet_name", F.col("cells").alias("headers"))
     files = listing.join(headers, "path", "left").select(
         "file_name", "folder", "size_bytes", F.col("modified_at").cast("timestamp_ntz").alias("modified_at"),

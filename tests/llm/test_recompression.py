@@ -69,3 +69,16 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert got[:1] == [(0, 0, 0)] and got[-1] == (4, 31, 30)
     assert sorted(g[2] for g in got[1:4]) in ([0, 0, 30], [0, 30, 30])
     assert drop_repeats(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("parts", (1, 2))
+def test_repeated_rows_alone_keep_all_words(spark, parts):
+    """Whether they are read by one task or by two."""
+    text = " ".join(f"a{k}" for k in range(30))
+    rows = [(1, text), (None, text + " b"), (1, text), (None, text + " b")]
+    for some in (rows[::2], rows[1::2]):
+        docs = spark.createDataFrame(spark.sparkContext.parallelize(some, parts), "doc_id long, text string")
+        assert [(r.n_removed, r.words_left) for r in drop_repeats(docs).collect()] == [(0, None)] * 2
+    # A passage that stands twice in the text goes once, from both rows.
+    docs = spark.createDataFrame([(1, f"{text} - {text}")] * 2, "doc_id long, text string").repartition(parts)
+    assert [r.words_left for r in drop_repeats(docs).collect()] == [f"{text} -"] * 2

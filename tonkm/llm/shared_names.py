@@ -70,10 +70,17 @@ class RangeDigests:
         return mixed_bits((self.sums[end] - self.sums[start]) * self.inverse[start], end - start)
 
 
-def all_but_first(keys: list[np.ndarray], *place: np.ndarray) -> np.ndarray:
-    """Which rows have an equal row by ``keys`` at an earlier ``place`` (compared column by column)."""
+def all_but_first(keys: list[np.ndarray], *place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows have an equal row by ``keys`` at an earlier ``place`` (compared column by column).
+
+    The second array marks spare rows: they equal the first of their keys in place too.
+    """
     order = np.lexsort((*reversed(place), *keys))
-    again = np.zeros(len(order), bool)
+    again, spare = np.zeros((2, len(order)), bool)
     if len(order):
-        again[order[1:]] = np.logical_and.reduce([k[order][1:] == k[order][:-1] for k in keys])
-    return again
+        alike = np.r_[False, np.logical_and.reduce([k[order][1:] == k[order][:-1] for k in keys])]
+        first = order[np.maximum.accumulate(np.where(alike, 0, np.arange(len(order))))[alike]]
+        rest = order[alike]
+        same = np.logical_and.reduce([p[rest] == p[first] for p in place])
+        again[rest], spare[rest] = ~same, same
+    return again, spare

@@ -71,3 +71,21 @@ def test_odd_rows_and_the_one_that_stays(spark):
     assert sorted(r.doc_id for r in one_of_each(docs).collect()) == [3, 4, 7, 7, 8]
     assert one_of_each(docs).columns == docs.columns
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_rows_without_an_id(spark):
+    """Unlike any other they stay, once; next to a row with an id they are its duplicates."""
+    rows = [(3, "one two three four five six"), (None, "ONE two three four five six"), (None, "red stone on green moss"),
+            (None, "seven birds"), (None, "seven birds"), (None, "Seven birds"), (8, "grey")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.text.lower()) for r in one_of_each(docs).collect())
+    assert got == [(0, "red stone on green moss"), (0, "seven birds"), (3, rows[0][1]), (8, "grey")]
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in near_duplicates(docs).collect()) == [(0, 0)] * 4 + [(0, 3), (3, 3), (8, 8)]
+
+
+def test_a_row_without_an_id_links_its_neighbours(spark, monkeypatch):
+    prints = {"a": 0, "b": 0b1111, "c": 0b11111111}
+    monkeypatch.setattr("tonkm.llm.simhash.fingerprints", lambda docs, *_: docs.replace({k: str(v) for k, v in prints.items()}, subset="text")
+                        .selectExpr("doc_id as id", "cast(text as long) as fp", "if(doc_id is null, 1L, null) as text_key"))
+    docs = spark.createDataFrame([(1, "a"), (None, "b"), (2, "c")], "doc_id long, text string")
+    assert [r.component_id for r in near_duplicates(docs).collect()] == [1, 1, 1]

@@ -15,10 +15,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonkm.llm.common import stored
+from tonkm.llm.common import stored, text_or_empty
 from tonkm.llm.components import connected_components
 
 BLOCKS = 6
@@ -47,15 +47,21 @@ def fingerprint(text: str | None, shingle: int = 4) -> int:
     return int(np.packbits(2 * set_bits > len(hashes), bitorder="little").view("<u8")[0])
 
 
+def _text_key(text_col: str) -> Column:
+    """Tells rows without an id apart."""
+    return F.xxhash64(text_or_empty(text_col))
+
+
 def fingerprints(docs: DataFrame, shingle: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id`` and signed 64-bit ``fp`` of every row; a null or empty text has 0."""
+    """``id`` and signed 64-bit ``fp`` of every row; a null or empty text has 0. Rows without an id have a ``text_key``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], np.uint64)
-            yield pa.record_batch({"id": batch.column(0), "fp": pa.array(values.view(np.int64))})
+            yield pa.record_batch({"id": batch.column(0), "fp": pa.array(values.view(np.int64)), "text_key": batch.column(2)})
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), text_col).mapInArrow(run, "id long, fp long")
+    key = F.when(F.col(id_col).isNull(), _text_key(text_col)).alias("text_key")
+    return docs.select(F.col(id_col).cast("long").alias("id"), text_col, key).mapInArrow(run, "id long, fp long, text_key long")
 
 
 class BKTree:
@@ -176,21 +182,30 @@ def near_links(prints: DataFrame, radius: int = 4) -> DataFrame:
             .mapInArrow(search, "a long, b long").distinct())
 
 
+def _grouped(docs: DataFrame, shingle: int, radius: int, id_col: str, text_col: str) -> DataFrame:
+    """Every row's id, fp and text_key, its group (the smallest fingerprint in it) and the group's smallest id.
+
+    Fingerprints are what is linked, as an id may be null.
+    """
+    prints = stored(fingerprints(docs, shingle, id_col, text_col), "simhash-prints")
+    distinct = stored(prints.groupBy("fp").agg(F.min("id").alias("least")), "simhash-distinct")
+    links = connected_components(near_links(distinct.select(F.col("fp").alias("id"), "fp"), radius))
+    groups = stored(distinct.join(links, distinct.fp == links.node, "left")
+                    .select("fp", "least", F.coalesce("component", "fp").alias("group")), "simhash-groups")
+    ids = groups.groupBy("group").agg(F.min("least").alias("component_id"))
+    return prints.join(groups.select("fp", "group").join(ids, "group"), "fp")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, fingerprint (16 hex digits) and component_id.
 
-    The component is the smallest id reachable over links. Texts without words all
-    have fingerprint 0 and are linked like any others. Rows with equal texts
-    share one fingerprint, which takes part in the search once. An empty table gives
-    no rows. Other columns of ``docs`` are not read.
+    The component is the smallest id reachable over links; it is null if no row there
+    has an id. Texts without words all have fingerprint 0 and are linked like any
+    others. Rows with equal texts share one fingerprint, which takes part in the
+    search once. An empty table gives no rows. Other columns of ``docs`` are not read.
     """
-    prints = stored(fingerprints(docs, shingle, id_col, text_col), "simhash-prints")
-    distinct = stored(prints.groupBy("fp").agg(F.min("id").alias("id")), "simhash-distinct")
-    groups = connected_components(near_links(distinct, radius))
-    by_print = (distinct.join(groups, distinct.id == groups.node, "left")
-                .select("fp", F.coalesce("component", "id").alias("component_id")))
-    return prints.join(by_print, "fp").select(
+    return _grouped(docs, shingle, radius, id_col, text_col).select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -198,6 +213,11 @@ def one_of_each(docs: DataFrame, shingle: int = 4, radius: int = 4, id_col: str
     """Rows of ``docs`` that stand for their component: the one with the smallest id.
 
     Repeated rows with that id all stay only if their texts are in different components.
+    Where no row of a component has an id, one of its rows stays.
     """
-    found = near_duplicates(docs, shingle, radius, id_col, text_col)
-    return docs.join(found.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct(), id_col, "left_semi")
+    found = _grouped(docs, shingle, radius, id_col, text_col)
+    named = docs.join(found.where("id = component_id").select(F.col("id").alias(id_col)).distinct(), id_col, "left_semi")
+    keys = found.where("id is null and component_id is null").groupBy("group").agg(F.min("text_key").alias("_text_key")).select("_text_key")
+    unnamed = (docs.where(F.col(id_col).isNull()).withColumn("_text_key", _text_key(text_col))
+               .join(keys, "_text_key", "left_semi").dropDuplicates(["_text_key"]))
+    return named.select(*docs.columns).unionAll(unnamed.select(*docs.columns))

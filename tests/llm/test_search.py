@@ -64,3 +64,11 @@ def test_rows_with_equal_ids_and_without_an_id(spark):
     rows = [(20, "red stone"), (20, "blue stone"), (1, "red moss"), (1, "red moss"), (2, "blue"), (None, "red"), (3, "grey")]
     got = similar_to(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 20 == 0).orderBy("rank").collect()
     assert [(r.query_id, r.rank, r.doc_id) for r in got] == [(20, 1, 2), (20, 2, 1), (20, 3, 1)]
+
+
+def test_all_words_of_a_text_ask(spark):
+    """Thirty rare words shared with one document each do not hide what shares many common ones."""
+    rare, common = [f"rare{k}" for k in range(30)], [f"common{k}" for k in range(40)]
+    rows = [(20, " ".join(rare + common))] + [(100 * k + 1, w) for k, w in enumerate(rare)] + [(100 * k + 7, " ".join(common)) for k in range(12)]
+    got = similar_to(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") == 20).orderBy("rank").collect()
+    assert [r.doc_id for r in got] == [100 * k + 7 for k in range(10)]

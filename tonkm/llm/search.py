@@ -34,10 +34,11 @@ class SearchConfig:
     k: int = 10
     k1: float = 1.2
     b: float = 0.75
-    query_words: int = 12        # of a document that is the query: those with the highest (1 + ln tf) idf ...
-    least_documents: int = 2     # ... among words in at least so many documents
+    query_words: int | None = None  # ask only with so many words of a document, those with the highest (1 + ln tf) idf; None: with all
+    least_documents: int = 2     # words in fewer documents are not asked for: only the query itself has them
     shard_documents: int = 20_000
-    query_block: int = 100_000   # queries that go to all shards together
+    query_block: int = 100_000   # queries that go to all shards together, at most ...
+    block_words: int = 5_000_000  # ... and about how many words they have in all
     first_share: int = 16        # one document in so many is searched first
 
 
@@ -85,10 +86,11 @@ def document_frequencies(counts: DataFrame, wanted: np.ndarray) -> DataFrame:
 
 @dataclass(frozen=True)
 class QueryBlock:
-    """Queries as rows of equal width. ``terms`` are places in the sorted ``words``; spare ones weigh nothing."""
+    """Queries one after the other; each begins at its place in ``starts``. ``terms`` are places in the sorted ``words``."""
 
     ids: np.ndarray
     words: np.ndarray
+    starts: np.ndarray
     terms: np.ndarray
     weights: np.ndarray
     bars: np.ndarray             # only scores above it count
@@ -97,12 +99,10 @@ class QueryBlock:
     def of(rows: pa.Table) -> QueryBlock:
         """From rows (query_id, terms, weights)."""
         lists = rows.column("terms").combine_chunks()
-        sizes = np.diff(lists.offsets.to_numpy())
+        starts = lists.offsets.to_numpy() - lists.offsets[0].as_py()
         words, places = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-        at = np.repeat(np.arange(len(sizes)), sizes), spread(np.zeros(len(sizes), np.int64), sizes)
-        terms, weights = np.zeros((2, len(sizes), max(sizes, default=0)), np.int64)
-        terms[at], weights[at] = places, rows.column("weights").combine_chunks().flatten().to_numpy()
-        return QueryBlock(rows.column("query_id").to_numpy(), words, terms, weights, np.zeros(len(sizes), np.int64))
+        weights = rows.column("weights").combine_chunks().flatten().to_numpy()
+        return QueryBlock(rows.column("query_id").to_numpy(), words, starts, places.astype(np.int32), weights, np.zeros(len(rows), np.int64))
 
 
 class ShardIndex:
@@ -139,20 +139,22 @@ class ShardIndex:
         The most promising blocks are scored first, as many as hold k documents;
         then only blocks whose words together can still reach the k-th score.
         """
-        held = [(w, *self.blocks_of(t)) for t, w in zip(terms.tolist(), weights.tolist()) if w and self.best[t]]
+        here = self.best[terms] > 0
+        terms, weights = terms[here], weights[here]
         ids, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        if not held:
+        if not len(terms):
             return ids, scores
-        bounds = sum(w * best for w, _, best in held)
+        cuts, best = (np.stack(x) for x in zip(*map(self.blocks_of, terms.tolist())))
+        bounds = weights @ best
         live = np.flatnonzero(bounds > bar)
         live = live[np.argsort(-bounds[live], kind="stable")]
         size = 1 + k // BLOCK
         while len(live):
             now, live = np.sort(live[:size]), live[size:]
             total = np.zeros(len(self.ids), np.int64)
-            for w, cuts, _ in held:
-                at = spread(cuts[now], cuts[now + 1] - cuts[now])
-                total[self.rows[at]] += w * self.weights[at]
+            n = cuts[:, now + 1] - cuts[:, now]
+            at = spread(cuts[:, now].ravel(), n.ravel())
+            np.add.at(total, self.rows[at], np.repeat(weights, n.sum(axis=1)) * self.weights[at])
             found = np.flatnonzero(total > bar)
             found = found[self.ids[found] != leave_out] if leave_out is not None else found
             ids, scores = np.r_[ids, self.ids[found]], np.r_[scores, total[found]]
@@ -198,10 +200,11 @@ def hits(counts: DataFrame, block: QueryBlock, mean: float, config: SearchConfig
         asked = shared.value
         bars = asked.bars.copy()
         for index in shards(batches):
-            able = np.flatnonzero((index.best[asked.terms] * asked.weights).sum(axis=1) > bars)
+            able = np.flatnonzero(np.add.reduceat(index.best[asked.terms] * asked.weights, asked.starts[:-1]) > bars)
             found = []
             for q in able.tolist():
-                ids, scores = index.search(asked.terms[q], asked.weights[q], config.k, int(bars[q]), int(asked.ids[q]))
+                own = slice(asked.starts[q], asked.starts[q + 1])
+                ids, scores = index.search(asked.terms[own], asked.weights[own], config.k, int(bars[q]), int(asked.ids[q]))
                 if len(ids) == config.k:
                     bars[q] = max(bars[q], scores[-1] - 1)
                 found.append((np.full(len(ids), asked.ids[q]), ids, scores))
@@ -223,7 +226,8 @@ def top_documents(counts: DataFrame, queries: DataFrame, mean: float, config: Se
     length. ``queries`` has rows (query_id, terms, weights): digests of different words and their
     idf in whole units. Documents without any of a query's words are no hits.
     """
-    n_blocks = max(1, -(-queries.count() // config.query_block))
+    size = queries.agg(F.count("*").alias("n"), F.coalesce(F.sum(F.size("terms")), F.lit(0)).alias("words")).first()
+    n_blocks = max(1, -(-size.n // config.query_block), -(-size.words // config.block_words))
     first = counts.where(F.pmod(F.xxhash64("id"), F.lit(config.first_share)) == 0)
     parts = []
     for n in range(n_blocks):
@@ -241,7 +245,7 @@ def similar_to(docs: DataFrame, chosen: Column, config: SearchConfig = SearchCon
                text_col: str = "text") -> DataFrame:
     """For each document that ``chosen`` picks, the ``k`` documents most like it.
 
-    Its query is its most telling words over the whole text. Null and empty texts
+    Its query is every different word of the whole text that another document has too. Null and empty texts
     ask for nothing and have no hits. Rows without an id are left out. Rows with equal
     ids are documents of their own, but ask together and are no hits of each other.
     """
@@ -250,11 +254,12 @@ def similar_to(docs: DataFrame, chosen: Column, config: SearchConfig = SearchCon
     asked = counts.where("asks").select("id", F.explode(F.arrays_zip("terms", "tfs")).alias("word")).select(
         "id", F.col("word.terms").alias("term"), F.col("word.tfs").alias("tf"))
     df = document_frequencies(counts, bitmap_of(asked.select(F.col("term").alias("name")))).where(F.col("df") >= config.least_documents)
-    telling = (1 + F.log("tf")) * F.log(F.lit(total.n + 1) / F.col("df"))
-    rank = F.row_number().over(Window.partitionBy("id").orderBy(telling.desc(), "term"))
     idf = F.log1p((total.n - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    queries = (asked.groupBy("id", "term").agg(F.sum("tf").alias("tf")).join(df, "term").withColumn("rank", rank)
-               .where(F.col("rank") <= config.query_words)
-               .groupBy(F.col("id").alias("query_id")).agg(F.collect_list(F.struct("term", F.round(UNIT * idf).cast("long").alias("weight"))).alias("words"))
+    words = asked.groupBy("id", "term").agg(F.sum("tf").alias("tf")).join(df, "term")
+    if config.query_words is not None:
+        telling = (1 + F.log("tf")) * F.log(F.lit(total.n + 1) / F.col("df"))
+        rank = F.row_number().over(Window.partitionBy("id").orderBy(telling.desc(), "term"))
+        words = words.withColumn("rank", rank).where(F.col("rank") <= config.query_words)
+    queries = (words.groupBy(F.col("id").alias("query_id")).agg(F.collect_list(F.struct("term", F.round(UNIT * idf).cast("long").alias("weight"))).alias("words"))
                .select("query_id", F.col("words.term").alias("terms"), F.col("words.weight").alias("weights")))
     return top_documents(counts, stored(queries, "queries"), max(total.mean or 0, 1.0), config).withColumnRenamed("id", id_col)

@@ -45,6 +45,18 @@ def test_removed_bytes_equal_a_brute_force_search(spark, seed):
     assert got == dict(enumerate(brute(rows, 200)))
 
 
+@pytest.mark.parametrize("most", (0, 4))
+def test_crowded_anchors_give_the_same_without_meeting_in_a_task(spark, monkeypatch, most):
+    monkeypatch.setattr("tonkm.llm.suffix_dedup.CROWDED", most)
+    rng = random.Random(most)
+    phrase = "".join(rng.choice("abcdefgh ") for _ in range(120))
+    noise = lambda: "".join(rng.choice("abcdefgh ") for _ in range(150))
+    rows = list(enumerate(made_up_texts(most + 5) + [noise() + phrase + noise() for _ in range(60)]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.bytes_left)) for r in drop_repeated_bytes(docs).collect()}
+    assert got == dict(enumerate(brute(rows, 200)))
+
+
 def test_columns_find_the_common_parts_of_aligned_pieces():
     rng = random.Random(2)
     texts, owners, anchors = [], [], []

@@ -11,6 +11,9 @@ brings the pieces into the order of what follows, and the common prefixes of
 neighbours are carried along. Where a common prefix is as long as the window,
 both neighbours hold a repeated string. Pieces reach a task as one sorted stream,
 of which it holds a few anchors at a time.
+
+An anchor that stands in very many places would not fit in a task. The windows of
+its pieces are counted by their digests instead, each wherever its digest leads.
 """
 
 from __future__ import annotations
@@ -21,13 +24,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tonkm.llm.common import stored, text_or_empty
 from tonkm.llm.recompression import _row_key
-from tonkm.llm.shared_names import mixed_bits, passes, shared_filter
+from tonkm.llm.shared_names import RangeDigests, bitmap_of, mixed_bits, passes, shared_filter, spread
 
 ANCHOR = 32
 BYTES_AT_ONCE = 1 << 21
+CROWDED = 1000       # pieces of an anchor; with more, they are not compared in one task
 NO_SYMBOL = 256
 APART = -(1 << 30)   # common prefix with the piece of another anchor
 
@@ -124,6 +129,47 @@ def _portions(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         start = stop
 
 
+def repeated_windows(different: DataFrame, window: int) -> DataFrame:
+    """Rows (name, content, low, high): the range of each piece that other pieces of its anchor also have.
+
+    Equal windows have their anchor at the same place. What repeats within a batch is
+    settled there, so a task gets at most one row per batch for any window.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, contents, copies, anchors = (c.to_numpy() for c in batch.columns[:4])
+            for row, data, counts in _portions(batch.column(4)):
+                n = counts - window + 1
+                piece, low = np.repeat(np.arange(len(n)), n), spread(np.zeros(len(n), np.int64), n)
+                at = (np.cumsum(counts) - counts)[piece] + low
+                key, place = RangeDigests(_LETTERS[data]).of(at, at + window).view(np.int64), anchors[row + piece] - low
+                order = np.lexsort((place, key, names[row + piece]))
+                parts = np.stack([names[row + piece], key, place])[:, order]
+                first = np.flatnonzero(np.r_[True, (parts[:, 1:] != parts[:, :-1]).any(axis=0)])
+                times = np.diff(np.r_[first, len(order)])
+                # One row tells other batches of the window; what is certain already becomes one range per piece.
+                certain = np.zeros(len(order), bool)
+                certain[order] = np.repeat(times > 1, times)
+                from_, to = np.full(len(n), 1 << 40), np.zeros(len(n), np.int64)
+                np.minimum.at(from_, piece[certain], low[certain])
+                np.maximum.at(to, piece[certain], low[certain] + window)
+                whole = copies[row: row + len(n)] > 1
+                from_, to = np.where(whole, 0, from_), np.where(whole, counts, to)
+                done, one = np.flatnonzero(to), order[first]
+                none = np.zeros(len(done), np.int64)
+                columns = {"name": (names[row + piece[one]], names[row + done]), "key": (key[one], contents[row + done]),
+                           "place": (place[one], none - 1), "times": (np.minimum(times, 2), none + 2),
+                           "content": (contents[row + piece[one]], contents[row + done]),
+                           "low": (low[one], from_[done]), "high": (low[one] + window, to[done])}
+                yield pa.record_batch({c: np.concatenate(v).astype(np.int64 if c in ("name", "key", "content") else np.int32) for c, v in columns.items()})
+
+    found = different.select("name", "content", "copies", "anchor", "piece").mapInArrow(
+        run, "name long, key long, place int, times int, content long, low int, high int")
+    return (found.withColumn("times", F.sum("times").over(Window.partitionBy("name", "key", "place"))).where("times > 1")
+            .groupBy("name", "content").agg(F.min("low").alias("low"), F.max("high").alias("high")))
+
+
 def repeated_ranges(docs: DataFrame, window: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Byte ranges (id, tag, start, length) covered by strings of ``window`` bytes that also start elsewhere."""
     source = docs.select(*_row_key(id_col, text_col), text_or_empty(text_col).alias("text"))
@@ -151,8 +197,15 @@ def repeated_ranges(docs: DataFrame, window: int = 200, id_col: str = "doc_id",
 
     found = stored(source.mapInArrow(shared, "name long, id long, tag int, start int, anchor int, piece binary"), "pieces")
     digest = F.xxhash64("piece").alias("content")
-    different = (found.groupBy("name", digest).agg(F.count("*").alias("copies"), F.min(F.struct("anchor", "piece")).alias("p"))
-                 .select("name", "content", "copies", "p.anchor", "p.piece"))
+    crowded = docs.sparkSession.sparkContext.broadcast(bitmap_of(found.groupBy("name").count().where(F.col("count") > CROWDED)))
+
+    @F.arrow_udf("boolean")
+    def is_crowded(name: pa.Array) -> pa.Array:
+        return pa.array(passes(crowded.value, name.to_numpy().view(np.uint64)))
+
+    def different(some: DataFrame) -> DataFrame:
+        return (some.groupBy("name", digest).agg(F.count("*").alias("copies"), F.min(F.struct("anchor", "piece")).alias("p"))
+                .select("name", "content", "copies", "p.anchor", "p.piece"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by name; whole names are compared, many at a time."""
@@ -176,8 +229,11 @@ def repeated_ranges(docs: DataFrame, window: int = 200, id_col: str = "doc_id",
         if held:
             yield done(held)
 
-    judged = (different.repartition("name").sortWithinPartitions("name")
+    any_crowded = bool(crowded.value.any())
+    judged = (different(found.where(~is_crowded("name")) if any_crowded else found).repartition("name").sortWithinPartitions("name")
               .mapInArrow(compare, "name long, content long, low int, high int").where("high > low"))
+    if any_crowded:
+        judged = judged.unionByName(repeated_windows(different(found.where(is_crowded("name"))), window))
     return stored(found.select("name", digest, "id", "tag", "start").join(judged, ["name", "content"]).select(
         "id", "tag", (F.col("start") + F.col("low")).alias("start"), (F.col("high") - F.col("low")).alias("length")), "repeats")
 

@@ -81,16 +81,16 @@ def test_money_count_and_periods(spark):
     assert (got[1].c, got[1].t, got[1].p) == (None, None, None)
 
 
-def test_array_median(spark):
+def test_sorted_median(spark):
     df = spark.createDataFrame([([0.01, 0.02, 0.04, 0.50],), ([3.0, 1.0, 2.0],), ([],)], "a array<double>")
-    got = col_values(df.select(N.array_median(F.col("a")).alias("m")), "m")
+    got = col_values(df.select(N.sorted_median(F.array_sort(F.filter("a", lambda v: v.isNotNull()))).alias("m")), "m")
     assert got[0] == pytest.approx(0.03) and got[1] == 2.0 and got[2] is None
 
 
-def test_array_median_skips_nulls_and_matches_sorting_by_hand(spark):
+def test_sorted_median_matches_sorting_by_hand(spark):
     arrays = [[None, 4.0, None, 1.0], [None], [5.0], [2.0, -1.0, 2.0, 7.0, -3.0, 0.5], [1.0, 1.0]]
     df = spark.createDataFrame([(a,) for a in arrays], "a array<double>")
-    got = col_values(df.select(N.array_median(F.col("a")).alias("m")), "m")
+    got = col_values(df.select(N.sorted_median(F.array_sort(F.filter("a", lambda v: v.isNotNull()))).alias("m")), "m")
 
     def by_hand(values):
         v = sorted(x for x in values if x is not None)

@@ -12,6 +12,7 @@ from tonkm.catalog import ingest as I
 from tonkm.catalog import revisions as R
 from tonkm.config import IngestConfig
 from tonkm.functions.cells import parse_long
+from tonkm.operators.facts import corridor_labels, match_corridors, with_corridor
 from tonkm.plans.bulletin import bulletin_job
 from tonkm.plans.cycle import monthly_cycle
 from tonkm.sources import tables as T
@@ -71,9 +72,19 @@ def test_a_bulletin_job_returns_only_the_month_it_wrote(spark, sf0001, scratch):
 
 
 def test_whole_numbers_may_have_a_fraction(spark):
-    cells = ["12.0", "0.0", " 7 ", "1.2e1", "12.5", "-3.00", "x", "NA", None, "9" * 30]
+    cells = ["12.0", "0.0", " 7 ", "1.2e1", "12.5", "-3.00", "x", "NA", None, "9" * 30,
+             "5.9999999999", "0.0000000001", "120e-1", "125e-1", ".0", "-1.50e1", "1e99", "1e-99999999999"]
     rows = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, c string")
-    assert [r.v for r in rows.select("i", parse_long("c").alias("v")).orderBy("i").collect()] == [12, 0, 7, 12, None, -3, None, None, None, None]
+    assert [r.v for r in rows.select("i", parse_long("c").alias("v")).orderBy("i").collect()] == [
+        12, 0, 7, 12, None, -3, None, None, None, None, None, None, 12, None, 0, -15, None, None]
+
+
+def test_names_with_an_arrow_give_one_corridor(spark):
+    # Made-up places.
+    rows = spark.createDataFrame([("B → C", "A", 1), ("C", "A → B", 2), ("C", "A → B", None)], "dest_name string, origin_name string, trips long")
+    labels = corridor_labels(with_corridor(rows))
+    assert [tuple(r) for r in labels.collect()] == [("A → B → C", "A", "B → C", 3, 3)]
+    assert [tuple(r) for r in match_corridors(labels, "→ b").collect()] == [("A → B → C", 3, 3)]
 
 
 def test_many_tasks_write_few_files_a_month(spark, sf0001, scratch):
@@ -87,9 +98,10 @@ def test_archives_under_raw_headers_are_imported(spark, scratch):
     spark.createDataFrame([(203101, 5, "x")], "MES int, KILOGRAMOS long, OTRA string").write.parquet(f"{scratch}/a")
     spark.createDataFrame([(203102, 5.5)], "MES int, KILOGRAMOS double").write.parquet(f"{scratch}/b")
     spark.createDataFrame([(1,)], "otra int").write.parquet(f"{scratch}/c")
+    spark.createDataFrame([(203103, 1.0)], "month int, kg double").write.parquet(f"{scratch}/d")
     got = import_extract_files(spark, [f"{scratch}/a", f"{scratch}/b"], f"{scratch}/out")
     assert sorted((r.month, r.kg, r.trips) for r in got.collect()) == [(203101, 5.0, None), (203102, 5.5, None)]
-    for bad in ([f"{scratch}/c"], []):
+    for bad in ([f"{scratch}/c"], [f"{scratch}/d"], []):
         with pytest.raises((ValueError, RuntimeError)):
             import_extract_files(spark, bad, f"{scratch}/out")
 

@@ -105,9 +105,10 @@ WHERE regexp_matches(vehicle_config, 'tractocam', 'i')
 """
 
 CORRIDOR_LABELS_SQL = INDEX_CHAIN_SQL + """
-SELECT corridor, origin_name, dest_name, count(*)::BIGINT AS rows,
+SELECT corridor, arg_min(origin_name, (origin_name, dest_name)) AS origin_name,
+       arg_min(dest_name, (origin_name, dest_name)) AS dest_name, count(*)::BIGINT AS rows,
        coalesce(sum(trips), 0)::BIGINT AS trips
-FROM erows GROUP BY corridor, origin_name, dest_name
+FROM erows GROUP BY corridor
 """
 
 MATCH_CORRIDORS_SQL = INDEX_CHAIN_SQL + """

@@ -9,6 +9,7 @@ fresh folder inside the session's shared ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,9 +129,21 @@ def monthly_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = N
         return failure.report
 
 
+def rows_of_a_whole_month(spark: SparkSession, tables_dir: str, cfg: IngestConfig = IngestConfig()) -> IngestConfig:
+    """``cfg`` with the row minimum at half the rows of the folder's largest accepted workbook, at least 1."""
+    accepted = W.accepted_files(T.workbook_files(spark, tables_dir), cfg)
+    counts = W.sheet_row_counts(T.workbook_rows(spark, tables_dir)).join(accepted, "file_name", "left_semi")
+    largest = counts.agg(F.max("rows")).first()[0] or 0
+    return replace(cfg, min_rows=max(1, -(-largest // 2)))
+
+
 def streaming_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                     cfg: IngestConfig = IngestConfig()) -> DataFrame:
-    """Ingest the folder's workbook rows as a stream; the rows of valid pending months."""
+                     cfg: IngestConfig | None = None) -> DataFrame:
+    """Ingest the folder's workbook rows as a stream; the rows of valid pending months.
+
+    Without ``cfg`` a workbook counts as whole from half the rows of the largest one.
+    """
+    cfg = cfg or rows_of_a_whole_month(spark, tables_dir)
     out_dir = out_dir or new_run_dir(spark, "stream")
     # A stream reads folders; a table that is one file is picked out of the folder around it.
     table = T.table_path(tables_dir, "workbook_rows")
@@ -140,7 +153,7 @@ def streaming_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def union_months(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                 cfg: IngestConfig = IngestConfig()) -> DataFrame:
+                 cfg: IngestConfig | None = None) -> DataFrame:
     """The stored extract history plus the months the streaming ingest publishes."""
     new_rows = streaming_ingest(spark, tables_dir, out_dir, cfg).drop("row_id")
     return T.freight_extract(spark, tables_dir).unionByName(T.conform_extract(new_rows))

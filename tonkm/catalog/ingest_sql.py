@@ -166,9 +166,12 @@ _QUALIFYING = f"""
 )
 """
 
-STREAMING_INGEST_SQL = INGEST_CHAIN_SQL + _QUALIFYING + "SELECT * FROM qualifying"
+# A streamed month is whole from half the rows of the largest accepted workbook.
+_STREAM_CHAIN = INGEST_CHAIN_SQL.replace("rows < 100000", "rows < greatest(1, (SELECT max(rows) FROM stats) / 2)")
 
-UNION_MONTHS_SQL = INGEST_CHAIN_SQL + _QUALIFYING + """
+STREAMING_INGEST_SQL = _STREAM_CHAIN + _QUALIFYING + "SELECT * FROM qualifying"
+
+UNION_MONTHS_SQL = _STREAM_CHAIN + _QUALIFYING + """
 SELECT * FROM freight_extract UNION ALL SELECT * EXCLUDE (row_id) FROM qualifying
 """
 

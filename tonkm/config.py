@@ -32,7 +32,7 @@ class IndexConfig:
     # (and so its score); 'skip': missing residuals are ignored.
     gap_policy: str = "propagate"
     # The fixed note the index document carries under its detection key.
-    detection_note: str = "modo sombra — sin alertas hasta ~40 meses"
+    detection_note: str = "puntajes en observación: se guardan y no generan alertas"
 
     def __post_init__(self) -> None:
         if self.gap_policy not in ("propagate", "skip"):

@@ -18,6 +18,7 @@ MISSING_MARKERS = ("NA", "N/A")
 
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 WHOLE_PATTERN = r"^[+-]?\d+$"
+NUMBER_PARTS = r"^[+-]?(\d*)\.?(\d*)(?:[eE]([+-]?\d+))?$"   # digits before and after the point, power of ten
 
 
 def _col(c: Column | str) -> Column:
@@ -47,11 +48,18 @@ def parse_double(cell: Column | str) -> Column:
 
 
 def parse_long(cell: Column | str) -> Column:
-    """The cell's value as a long when it is a whole number, else null; ``12.0`` and ``1.2e1`` are 12."""
+    """The cell's value as a long when it is a whole number, else null; ``12.0`` and ``1.2e1`` are 12.
+
+    Whether a number is whole is read off its digits, so no fraction is too small to count.
+    """
     t = F.trim(_col(cell))
-    value = t.try_cast("decimal(38,9)")
+    whole, fraction, power = (F.regexp_extract(t, NUMBER_PARTS, i) for i in (1, 2, 3))
+    digits = F.concat(whole, fraction)
+    told = F.rtrim(digits, F.lit("0"))
+    places = F.length(fraction) - F.when(power == "", F.lit(0)).otherwise(power.try_cast("int"))
+    no_fraction = (told == "") | (F.length(digits) - F.length(told) >= places)
     return F.when(F.coalesce(t.rlike(WHOLE_PATTERN), F.lit(False)), t.try_cast("long")) \
-        .when(is_decimal(t) & (value == F.floor(value)), value.try_cast("long"))
+        .when(is_decimal(t) & no_fraction, t.try_cast("decimal(38,0)").try_cast("long"))
 
 
 def is_negative(cell: Column | str) -> Column:

@@ -58,14 +58,6 @@ def month_code(period_text: Column | str) -> Column:
     return F.regexp_replace(_col(period_text), "-", "")
 
 
-def array_median(values: Column) -> Column:
-    """Median of the non-null elements of an array; even counts average the middle two.
-
-    An empty array gives null.
-    """
-    return sorted_median(F.array_sort(F.filter(values, lambda v: v.isNotNull())))
-
-
 def sorted_median(s: Column) -> Column:
     """Median of an ascending array without nulls; null when it is empty."""
     n = F.size(s)

@@ -52,11 +52,16 @@ def corridor_rows(facts: DataFrame, cfg: IndexConfig = IndexConfig()) -> DataFra
 
 
 def corridor_labels(rows: DataFrame) -> DataFrame:
-    """One row per corridor: its names, eligible row count and trip total."""
+    """One row per corridor: its names, eligible row count and trip total.
+
+    Names that hold an arrow themselves can make the same label in two ways. The
+    label is the corridor, and it shows the first such pair by code point.
+    """
     return (
-        rows.groupBy("corridor", "origin_name", "dest_name")
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum("trips").alias("trips"))
-        .select("corridor", "origin_name", "dest_name", "rows",
+        rows.groupBy("corridor")
+        .agg(F.min(F.struct("origin_name", "dest_name")).alias("pair"),
+             F.count(F.lit(1)).alias("rows"), F.sum("trips").alias("trips"))
+        .select("corridor", "pair.origin_name", "pair.dest_name", "rows",
                 F.coalesce(F.col("trips"), F.lit(0)).cast("long").alias("trips"))
     )
 

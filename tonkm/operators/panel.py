@@ -98,20 +98,6 @@ def panel_grid(dense_cells: DataFrame, dense: DataFrame, top_n: int,
     return long.join(F.broadcast(dense.select(*by, "rank", "corridor")), [*by, "rank"], "inner")
 
 
-def log_changes(grid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``ln(rate) − ln(previous panel period's rate)`` per dense corridor.
-
-    Null when either rate is missing or not positive. Periods where every
-    corridor's change is null (the first one, at least) are dropped; the other
-    periods keep a row for every dense corridor, null changes included.
-    """
-    w = Window.partitionBy(*by, "corridor").orderBy("month")
-    log_rate = F.when(F.col("rate") > 0, F.ln("rate"))
-    changes = grid.select(*by, "month", "corridor", (log_rate - F.lag(log_rate).over(w)).alias("log_change"))
-    any_change = F.count("log_change").over(Window.partitionBy(*by, "month"))
-    return changes.withColumn("_n", any_change).where(F.col("_n") > 0).drop("_n")
-
-
 def market_factor(resid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per period: the market-wide move (the same on every row of a period)."""
     return resid.groupBy(*by, "month").agg(F.max("factor").alias("factor"))

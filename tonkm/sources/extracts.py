@@ -8,6 +8,8 @@ lost job leaves no part of a month behind.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,33 +47,35 @@ def by_raw_headers(df: DataFrame) -> DataFrame:
     """An extract stored under the registry's own headers, in contract names and types.
 
     Absent headers give null and others are ignored; a file with none of the
-    contract's headers or columns is an error.
+    registry's headers is an error.
     """
-    if not set(df.columns) & (set(HEADER_TO_COLUMN) | set(HEADER_TO_COLUMN.values())):
-        raise ValueError(f"no column of an extract among {df.columns[:10]}")
-    return conform_extract(df.select(*[F.col(f"`{c}`").alias(HEADER_TO_COLUMN.get(c, c)) for c in df.columns]))
+    known = [c for c in df.columns if c in HEADER_TO_COLUMN]
+    if not known:
+        raise ValueError(f"no header of the registry among {df.columns[:10]}")
+    return conform_extract(df.select(*[F.col(f"`{c}`").alias(HEADER_TO_COLUMN[c]) for c in known]))
 
 
 def import_extract_files(spark: SparkSession, paths: list[str], extract_path: str) -> DataFrame:
-    """Import an archive of extract files into the extract table; returns the imported rows."""
-    write_extracts(read_extract_files(spark, paths), extract_path)
+    """Import an archive stored under the registry's headers into the extract table; returns the imported rows."""
+    write_extracts(read_extract_files(spark, paths, by_raw_headers), extract_path)
     return read_extracts(spark, extract_path)
 
 
-def read_extract_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+def read_extract_files(spark: SparkSession, paths: list[str],
+                       to_contract: Callable[[DataFrame], DataFrame] = conform_extract) -> DataFrame:
     """Extract files written by other tools, whose inferred types may differ by month.
 
     A Parquet column stored as integers cannot be read as double, so files are
     grouped by their own schema (read from the footers only), each group is read
-    with its schema and cast to the contract, and the groups are unioned by
-    name; a column a file lacks is null. Repeated rows are kept.
+    with its schema and brought to the contract by ``to_contract``, and the groups
+    are unioned by name; a column a file lacks is null. Repeated rows are kept.
     """
     if not paths:
         raise RuntimeError("there are no extract files to read")
     groups: dict[str, list[str]] = {}
     for p in paths:
         groups.setdefault(spark.read.parquet(p).schema.json(), []).append(p)
-    frames = [by_raw_headers(spark.read.parquet(*group)) for group in groups.values()]
+    frames = [to_contract(spark.read.parquet(*group)) for group in groups.values()]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)

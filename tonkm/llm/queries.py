@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonkm.llm import bpe, common, mixing, quality_rules, recompression, search, simhash, suffix_dedup, toxicity, url_reputation, warc
+from tonkm.llm import bpe, common, line_dedup, mixing, quality_rules, recompression, search, simhash, suffix_dedup, toxicity, url_reputation, warc
 from tonkm.sources.workspace import new_run_dir
 
 URL_RULES = [
@@ -82,3 +82,10 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents most like each document whose id is divisible by 20, by BM25."""
     return search.similar_to(common.documents(spark, tables_dir), F.col("doc_id") % 20 == 0)
+
+
+def common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every document, how many of them later documents have too, and a digest of the others."""
+    docs = common.documents(spark, tables_dir).select("doc_id", "text")
+    return line_dedup.drop_common_lines(docs).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("lines_left", "text", F.lit("")), 256).alias("kept_sha256"))

@@ -111,8 +111,9 @@ def keep_bitmaps(docs: DataFrame, config: LineConfig = LineConfig(), id_col: str
     no rows.
     """
     lines = docs.select(*_row_key(id_col, text_col), F.posexplode(F.split(text_or_empty(text_col), "\n")).alias("at", "line"))
-    keys = (lines.select("id", "tag", "at", line_key(F.col("line")).alias("key")).where(F.length("key") >= config.least_chars)
-            .select(F.xxhash64("key").alias("a"), F.xxhash64(F.lit(1), "key").alias("b"), "id", "tag", "at"))
+    keys = lines.select("id", "tag", "at", line_key(F.col("line")).alias("key")).where(F.length("key") >= config.least_chars)
+    # Stored, because dealing by range reads its input twice.
+    keys = stored(keys.select(F.xxhash64("key").alias("a"), F.xxhash64(F.lit(1), "key").alias("b"), "id", "tag", "at"), "line-keys")
     order = ["a", "b", F.desc_nulls_last("id"), "tag", "at"]
     id_type = docs.schema[id_col].dataType.simpleString()
     found = stored(keys.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonkm.catalog import index as X
-from tonkm.catalog import ingest as I
 from tonkm.config import IndexConfig, IngestConfig
+from tonkm.operators.alerts import alert_thresholds
+from tonkm.plans import revise as RV
 from tonkm.schema import EXTRACT_COLUMNS
 from tonkm.sources import extracts as E
 from tonkm.sources import index_docs as D
 from tonkm.sources import tables as T
-from tonkm.sources import workbooks as W
 from tonkm.sources.workspace import new_run_dir
 
 
@@ -36,23 +36,25 @@ def standard_places(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def source_revisions(spark: SparkSession, tables_dir: str, cfg: IngestConfig = IngestConfig()) -> DataFrame:
-    """Stored months and how many rows their workbook and their extract do not share.
+    """Stored months and how many rows their workbook and their extract do not share."""
+    return RV.source_revisions(T.workbook_files(spark, tables_dir), T.workbook_rows(spark, tables_dir), T.freight_extract(spark, tables_dir), cfg)
 
-    Equal rows are counted on each side before the sides meet, so repeats count.
+
+def revise_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None, ingest_cfg: IngestConfig = IngestConfig(),
+                   cfg: IndexConfig = IndexConfig()) -> DataFrame:
+    """The corridor index after revised months were replaced, with ``replaced`` for the months of this run.
+
+    Replaced months go to ``out_dir/extracts``, corridor sums to ``out_dir/cells`` and
+    what became of each revised month to ``out_dir/reports``. Run again with the same
+    folder, it replaces only what was revised since.
     """
-    stored = T.freight_extract(spark, tables_dir)
-    files = W.accepted_files(T.workbook_files(spark, tables_dir), cfg).select(F.col("file_month").alias("of"), "file_name")
-    source = W.typed_rows(W.decode_rows(T.workbook_rows(spark, tables_dir), I._accepted_positions(spark, tables_dir, cfg)))
-    sides = stored.select(F.col("month").alias("of"), *EXTRACT_COLUMNS, F.lit(1).alias("s"), F.lit(0).alias("w")).unionByName(
-        source.select(F.col("file_month").alias("of"), *EXTRACT_COLUMNS, F.lit(0).alias("s"), F.lit(1).alias("w")))
-    rows = sides.join(F.broadcast(files), "of", "left_semi").groupBy("of", *EXTRACT_COLUMNS).agg(F.sum("s").alias("s"), F.sum("w").alias("w"))
-    months = rows.groupBy("of").agg(
-        F.sum("s").alias("stored_rows"), F.sum("w").alias("source_rows"),
-        F.sum(F.greatest(F.col("s") - F.col("w"), F.lit(0))).alias("removed"),
-        F.sum(F.greatest(F.col("w") - F.col("s"), F.lit(0))).alias("added")).where("stored_rows > 0")
-    return months.join(F.broadcast(files), "of").select(
-        F.col("of").alias("month"), "file_name", "stored_rows", "source_rows", "removed", "added",
-        (F.col("removed") + F.col("added") > 0).alias("changed"))
+    out_dir = out_dir or new_run_dir(spark, "revision")
+    report = RV.replace_revised(T.workbook_files(spark, tables_dir), T.workbook_rows(spark, tables_dir), T.freight_extract(spark, tables_dir),
+                                f"{out_dir}/extracts", f"{out_dir}/cells", ingest_cfg, cfg)
+    report.withColumn("reported_at", F.current_timestamp()).write.mode("append").parquet(f"{out_dir}/reports")
+    replaced = [r.month for r in report.where("status = 'replaced'").collect()]
+    return RV.index_of_cells(spark, f"{out_dir}/cells", cfg).history().select(
+        "month", "corridor", "rate", "trips", "kg", "log_change", "factor", "residual", "z", F.col("month").isin(replaced).alias("replaced"))
 
 
 def index_revisions(spark: SparkSession, tables_dir: str, cfg: IndexConfig = IndexConfig()) -> DataFrame:
@@ -87,10 +89,9 @@ def alert_calibration(spark: SparkSession, tables_dir: str, one_in: tuple[int, .
 
     Scores number at most top corridors times months, whatever the size of the facts.
     """
-    scores = X.robust_z(spark, tables_dir, cfg).where("z is not null").select("month", F.abs("z").alias("t"))
-    values = scores.agg(F.count("*").alias("scores"), F.countDistinct("month").alias("months"), F.array_sort(F.collect_list("t")).alias("ts"))
-    above = lambda t: F.size(F.filter("ts", lambda x: x > t))
-    threshold = F.array_min(F.filter("ts", lambda t: above(t) * F.col("one_in") <= F.col("scores")))
-    return (values.select("*", F.explode(F.array(*map(F.lit, one_in))).alias("one_in")).withColumn("threshold", threshold)
-            .select("one_in", "scores", "months", "threshold",
-                    F.when(F.col("threshold").isNull(), 0).otherwise(above(F.col("threshold"))).cast("long").alias("alerts")))
+    scores = X.robust_z(spark, tables_dir, cfg).where("z is not null")
+    months = scores.agg(F.countDistinct("month").alias("months"))
+    limits = spark.createDataFrame([(n,) for n in one_in], "one_in int")
+    none = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return limits.join(alert_thresholds(scores, one_in), "one_in", "left").select(
+        "one_in", none("scores"), months.scalar().alias("months"), "threshold", none("alerts"))

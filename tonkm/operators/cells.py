@@ -28,14 +28,18 @@ def aggregate_cells(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Output: by…, month, corridor, rate, trips, kg, density, rows, paid, km_mean.
     """
-    sums = rows.groupBy(*by, "month", "corridor").agg(
+    return finish_cells(cell_sums(rows, by), by)
+
+
+def cell_sums(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """What a cell's figures are made of: paid_sum, kg_sum, km_mean, trips_sum and rows."""
+    return rows.groupBy(*by, "month", "corridor").agg(
         F.sum("paid").alias("paid_sum"),
         F.sum("kg").alias("kg_sum"),
         F.avg("km").alias("km_mean"),
         F.sum("trips").alias("trips_sum"),
         F.count(F.lit(1)).alias("rows"),
     )
-    return finish_cells(sums, by)
 
 
 def finish_cells(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -14,6 +14,11 @@ from tonkm.config import IndexConfig
 from tonkm.functions.text import corridor_label
 
 
+def vehicle_condition(cfg: IndexConfig) -> Column:
+    """An articulated truck; a null vehicle is none."""
+    return F.coalesce(F.col("vehicle_config").rlike("(?iu)" + cfg.vehicle_pattern), F.lit(False))
+
+
 def eligible_condition(cfg: IndexConfig) -> Column:
     """Articulated truck, declared value, no zero-value or liquid trip, long route,
     and different origin and destination codes (a missing code keeps the row).
@@ -22,7 +27,7 @@ def eligible_condition(cfg: IndexConfig) -> Column:
     null vehicle. There is no condition on kg or trips.
     """
     return (
-        F.coalesce(F.col("vehicle_config").rlike("(?iu)" + cfg.vehicle_pattern), F.lit(False))
+        vehicle_condition(cfg)
         & (F.col("paid") > 0)
         & (F.col("zero_value_trips") == 0)
         & (F.col("liquid_trips") == 0)

@@ -12,6 +12,7 @@ expansion is at most ``top_n`` × months² / 2 small rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,6 +22,7 @@ from tonkm.config import BulletinConfig, IndexConfig, IngestConfig
 from tonkm.functions.text import corridor_label
 from tonkm.operators import facts as FX
 from tonkm.operators import panel as P
+from tonkm.operators.alerts import alert_thresholds
 from tonkm.operators.cells import aggregate_cells
 from tonkm.plans import bulletin as PB
 from tonkm.plans import index as IX
@@ -57,6 +59,15 @@ def cells_by_cut(cells: DataFrame, members: DataFrame) -> DataFrame:
         .where(F.col("month") <= F.col(CUT)).select(CUT, *cells.columns)
 
 
+def restated_index(facts: DataFrame, cfg: IndexConfig = IndexConfig()) -> IX.CorridorIndex:
+    """The index as of every month of the facts, from the rows up to it, keyed by the cut ``as_of``."""
+    # Rows that do not count keep a null corridor: their month is still a cut.
+    label = F.when(FX.eligible_condition(cfg), corridor_label("origin_name", "dest_name"))
+    cells = IX.materialize(aggregate_cells(facts.withColumn("corridor", label)))
+    members = IX.materialize(top_by_cut(cells, cfg))
+    return IX.index_from_cells(cells_by_cut(cells, members), cfg, (CUT,), members)
+
+
 def index_backfill(facts: DataFrame, cfg: IndexConfig = IndexConfig()) -> DataFrame:
     """The latest snapshot restated at every month of the facts.
 
@@ -64,11 +75,22 @@ def index_backfill(facts: DataFrame, cfg: IndexConfig = IndexConfig()) -> DataFr
     density. Cuts are the months present in the facts; a cut without a panel
     period gives no rows.
     """
-    # Rows that do not count keep a null corridor: their month is still a cut.
-    label = F.when(FX.eligible_condition(cfg), corridor_label("origin_name", "dest_name"))
-    cells = IX.materialize(aggregate_cells(facts.withColumn("corridor", label)))
-    members = IX.materialize(top_by_cut(cells, cfg))
-    return IX.latest_snapshot(IX.index_from_cells(cells_by_cut(cells, members), cfg, (CUT,), members))
+    return IX.latest_snapshot(restated_index(facts, cfg))
+
+
+def alert_backtest(facts: DataFrame, one_in: Sequence[int], cfg: IndexConfig = IndexConfig()) -> DataFrame:
+    """The alerts each month would have raised with the rows and the threshold known then.
+
+    Output: month, corridor, one_in, residual, z, threshold, alert. The threshold comes
+    from the scores of earlier months as they stood at that month; without any it is
+    null and nothing is raised.
+    """
+    scores = restated_index(facts, cfg).scores.where("z is not null").select(CUT, "month", "corridor", "residual", "z")
+    earlier = alert_thresholds(scores.where(F.col("month") < F.col(CUT)), one_in, (CUT,)).select(CUT, "one_in", "threshold")
+    limits = F.explode(F.array(*[F.lit(n).cast("int") for n in one_in])).alias("one_in")
+    return scores.where(F.col("month") == F.col(CUT)).select("*", limits).join(earlier, [CUT, "one_in"], "left").select(
+        "month", "corridor", "one_in", "residual", "z", "threshold",
+        F.coalesce(F.abs("z") > F.col("threshold"), F.lit(False)).alias("alert"))
 
 
 def membership_changes(backfill: DataFrame) -> DataFrame:

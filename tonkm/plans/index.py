@@ -32,7 +32,7 @@ from tonkm.functions.numbers import month_text, round_exact
 from tonkm.operators import cells as C
 from tonkm.operators import panel as P
 from tonkm.operators.robust import index_score, robust_scores
-from tonkm.sources.workspace import shared_dir
+from tonkm.sources.workspace import materialize
 
 
 class CorridorIndex:
@@ -150,19 +150,6 @@ def build_index(rows: DataFrame, cfg: IndexConfig = IndexConfig(),
     return index_from_cells(C.aggregate_cells(rows, by), cfg, by)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage.
-
-    Checkpoints into the session's shared checkpoint folder
-    (``spark.checkpoint.dir``), so a lost executor never recomputes the fact
-    scan behind it; a session without one is an error.
-    """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_dir(df.sparkSession))
-    return df.checkpoint(eager=True)
-
-
 def index_from_cells(cells: DataFrame, cfg: IndexConfig = IndexConfig(),
                      by: Sequence[str] = (), members: DataFrame | None = None) -> CorridorIndex:
     """The index over (by…, month, corridor) cells.

@@ -45,9 +45,9 @@ def test_removed_bytes_equal_a_brute_force_search(spark, seed):
     assert got == dict(enumerate(brute(rows, 200)))
 
 
-@pytest.mark.parametrize("most", (0, 4))
-def test_crowded_anchors_give_the_same_without_meeting_in_a_task(spark, monkeypatch, most):
-    monkeypatch.setattr("tonkm.llm.suffix_dedup.CROWDED", most)
+@pytest.mark.parametrize("most", (0, 4, 30))
+def test_frequent_anchors_give_the_same_when_cut_into_parts(spark, monkeypatch, most):
+    monkeypatch.setattr("tonkm.llm.suffix_dedup.PIECES_AT_ONCE", most)
     rng = random.Random(most)
     phrase = "".join(rng.choice("abcdefgh ") for _ in range(120))
     noise = lambda: "".join(rng.choice("abcdefgh ") for _ in range(150))

@@ -12,27 +12,30 @@ neighbours are carried along. Where a common prefix is as long as the window,
 both neighbours hold a repeated string. Pieces reach a task as one sorted stream,
 of which it holds a few anchors at a time.
 
-An anchor that stands in very many places would not fit in a task. The windows of
-its pieces are counted by their digests instead, each wherever its digest leads.
+An anchor may stand in more surroundings than fit in a task. Windows that start close
+together share a long core, so such pieces are cut into parts of a few windows each,
+and the parts are filed under anchor and core. What still is too much is cut finer.
+The parts are compared in the same way as whole pieces.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tonkm.llm.common import stored, text_or_empty
 from tonkm.llm.recompression import _row_key
-from tonkm.llm.shared_names import RangeDigests, bitmap_of, mixed_bits, passes, shared_filter, spread
+from tonkm.llm.shared_names import mixed_bits, passes, shared_filter
 
 ANCHOR = 32
 BYTES_AT_ONCE = 1 << 21
-CROWDED = 1000       # pieces of an anchor; with more, they are not compared in one task
+PIECES_AT_ONCE = 20_000   # different pieces of a name that a task compares; with more, they are cut into parts
+WINDOWS_A_PART = (24, 3, 1)
 NO_SYMBOL = 256
 APART = -(1 << 30)   # common prefix with the piece of another anchor
 
@@ -89,7 +92,7 @@ def repeated_parts(owners: np.ndarray, texts: list[bytes], anchors: np.ndarray,
     """
     m, lengths = len(texts), np.fromiter(map(len, texts), np.int64, len(texts))
     before = int(anchors.max())
-    columns = np.full((before + int((lengths - anchors).max()), m), NO_SYMBOL, np.int64)
+    columns = np.full((before + int((lengths - anchors).max()), m), NO_SYMBOL, np.int16)
     for i, (text, at) in enumerate(zip(texts, anchors.tolist())):
         columns[before - at: before - at + len(text), i] = np.frombuffer(text, np.uint8)
     number = np.r_[0, np.cumsum(owners[1:] != owners[:-1])] * (NO_SYMBOL + 1)
@@ -129,45 +132,82 @@ def _portions(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         start = stop
 
 
-def repeated_windows(different: DataFrame, window: int) -> DataFrame:
-    """Rows (name, content, low, high): the range of each piece that other pieces of its anchor also have.
+def _different(some: DataFrame) -> DataFrame:
+    """Each different piece of a name once, with the number of its copies."""
+    return (some.groupBy("name", F.xxhash64("piece").alias("content"))
+            .agg(F.sum("copies").alias("copies"), F.min(F.struct("anchor", "piece")).alias("p"))
+            .select("name", "content", "copies", "p.anchor", "p.piece"))
 
-    Equal windows have their anchor at the same place. What repeats within a batch is
-    settled there, so a task gets at most one row per batch for any window.
-    """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parts(windows: int, window: int):
+    """A function that cuts pieces into parts of at most ``windows`` windows, filed under name and core."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, contents, copies, anchors = (c.to_numpy() for c in batch.columns[:4])
-            for row, data, counts in _portions(batch.column(4)):
-                n = counts - window + 1
-                piece, low = np.repeat(np.arange(len(n)), n), spread(np.zeros(len(n), np.int64), n)
-                at = (np.cumsum(counts) - counts)[piece] + low
-                key, place = RangeDigests(_LETTERS[data]).of(at, at + window).view(np.int64), anchors[row + piece] - low
-                order = np.lexsort((place, key, names[row + piece]))
-                parts = np.stack([names[row + piece], key, place])[:, order]
-                first = np.flatnonzero(np.r_[True, (parts[:, 1:] != parts[:, :-1]).any(axis=0)])
-                times = np.diff(np.r_[first, len(order)])
-                # One row tells other batches of the window; what is certain already becomes one range per piece.
-                certain = np.zeros(len(order), bool)
-                certain[order] = np.repeat(times > 1, times)
-                from_, to = np.full(len(n), 1 << 40), np.zeros(len(n), np.int64)
-                np.minimum.at(from_, piece[certain], low[certain])
-                np.maximum.at(to, piece[certain], low[certain] + window)
-                whole = copies[row: row + len(n)] > 1
-                from_, to = np.where(whole, 0, from_), np.where(whole, counts, to)
-                done, one = np.flatnonzero(to), order[first]
-                none = np.zeros(len(done), np.int64)
-                columns = {"name": (names[row + piece[one]], names[row + done]), "key": (key[one], contents[row + done]),
-                           "place": (place[one], none - 1), "times": (np.minimum(times, 2), none + 2),
-                           "content": (contents[row + piece[one]], contents[row + done]),
-                           "low": (low[one], from_[done]), "high": (low[one] + window, to[done])}
-                yield pa.record_batch({c: np.concatenate(v).astype(np.int64 if c in ("name", "key", "content") else np.int32) for c, v in columns.items()})
-
-    found = different.select("name", "content", "copies", "anchor", "piece").mapInArrow(
-        run, "name long, key long, place int, times int, content long, low int, high int")
-    return (found.withColumn("times", F.sum("times").over(Window.partitionBy("name", "key", "place"))).where("times > 1")
-            .groupBy("name", "content").agg(F.min("low").alias("low"), F.max("high").alias("high")))
+            rows = []
+            for name, content, copies, anchor, piece in zip(*(c.to_pylist() for c in batch.columns)):
+                # Windows are told apart by how far before the anchor they start.
+                farthest, nearest = anchor, anchor - (len(piece) - window)
+                for block in range(nearest // windows, farthest // windows + 1):
+                    low, high = max(nearest, block * windows), min(farthest, block * windows + windows - 1)
+                    core = piece[anchor - block * windows: anchor - block * windows - windows + 1 + window]
+                    digest = hashlib.blake2b(core, digest_size=8, key=f"{name} {block}".encode()).digest()
+                    rows.append((name, content, anchor - high, int.from_bytes(digest, "little", signed=True), copies, high,
+                                 piece[anchor - high: anchor - low + window]))
+            types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], t) for i, t in enumerate(types)],
+                                             ["of", "whole", "offset", "name", "copies", "anchor", "piece"])
+    return cut
+
+
+def _compare(window: int):
+    """A function over different pieces sorted by name that finds what each shares with others of its name."""
+
+    def done(rows: list[tuple]) -> pa.RecordBatch:
+        owners = np.array([r[0] for r in rows], np.int64)
+        low, high = repeated_parts(owners, [r[4] for r in rows], np.array([r[3] for r in rows], np.int64), window)
+        whole = np.array([r[2] > 1 for r in rows])
+        low, high = np.where(whole, 0, low), np.where(whole, [len(r[4]) for r in rows], high)
+        return pa.record_batch({"name": owners, "content": np.array([r[1] for r in rows], np.int64),
+                                "low": low.astype(np.int32), "high": high.astype(np.int32)})
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
+        for batch in batches:
+            held += zip(*(c.to_pylist() for c in batch.columns))
+            if sum(len(r[4]) for r in held) > BYTES_AT_ONCE:
+                last = next((i for i in range(len(held) - 1, 0, -1) if held[i][0] != held[i - 1][0]), 0)
+                if last:
+                    yield done(held[:last])
+                    held = held[last:]
+        if held:
+            yield done(held)
+    return compare
+
+
+def shared_by_others(found: DataFrame, window: int, finer: tuple[int, ...] = WINDOWS_A_PART) -> DataFrame:
+    """Rows (name, content, low, high): the range of each different piece that others of its name also have.
+
+    ``found`` has pieces (name, copies, anchor, piece). Names with more different
+    pieces than a task compares are cut into parts first, ``finer`` each time; parts of
+    one window are equal if their names are.
+    """
+    judge = lambda some: some.repartition("name").sortWithinPartitions("name").mapInArrow(
+        _compare(window), "name long, content long, low int, high int").where("high > low")
+    many = stored(found.groupBy("name").count().where(F.col("count") > PIECES_AT_ONCE).select("name"), "frequent-names") if finer else None
+    if many is None or many.isEmpty():
+        return judge(_different(found))
+    different = stored(_different(found.join(many, "name", "left_semi")), "frequent-pieces")
+    crowded = different.groupBy("name").count().where(F.col("count") > PIECES_AT_ONCE)
+    few = _different(found.join(many, "name", "left_anti")).unionByName(different.join(crowded, "name", "left_anti"))
+    parts = stored(different.join(crowded, "name", "left_semi").select("name", "content", "copies", "anchor", "piece").mapInArrow(
+        _parts(finer[0], window), "of long, whole long, offset int, name long, copies long, anchor int, piece binary"), "parts")
+    inner = shared_by_others(parts.select("name", "copies", "anchor", "piece"), window, finer[1:])
+    # All windows of a piece hold its anchor, so what its parts share is one range.
+    whole = (parts.select("of", "whole", "offset", "name", F.xxhash64("piece").alias("content")).join(inner, ["name", "content"])
+             .groupBy(F.col("of").alias("name"), F.col("whole").alias("content"))
+             .agg(F.min(F.col("offset") + F.col("low")).alias("low"), F.max(F.col("offset") + F.col("high")).alias("high")))
+    return judge(few).unionByName(whole)
 
 
 def repeated_ranges(docs: DataFrame, window: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -196,45 +236,8 @@ def repeated_ranges(docs: DataFrame, window: int = 200, id_col: str = "doc_id",
                     "piece": pa.array([raw[a:b] for a, b in zip(first.tolist(), (first + n + window - 1).tolist())], pa.binary())})
 
     found = stored(source.mapInArrow(shared, "name long, id long, tag int, start int, anchor int, piece binary"), "pieces")
-    digest = F.xxhash64("piece").alias("content")
-    crowded = docs.sparkSession.sparkContext.broadcast(bitmap_of(found.groupBy("name").count().where(F.col("count") > CROWDED)))
-
-    @F.arrow_udf("boolean")
-    def is_crowded(name: pa.Array) -> pa.Array:
-        return pa.array(passes(crowded.value, name.to_numpy().view(np.uint64)))
-
-    def different(some: DataFrame) -> DataFrame:
-        return (some.groupBy("name", digest).agg(F.count("*").alias("copies"), F.min(F.struct("anchor", "piece")).alias("p"))
-                .select("name", "content", "copies", "p.anchor", "p.piece"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by name; whole names are compared, many at a time."""
-        held: list[tuple] = []
-
-        def done(rows: list[tuple]) -> pa.RecordBatch:
-            owners = np.array([r[0] for r in rows], np.int64)
-            low, high = repeated_parts(owners, [r[4] for r in rows], np.array([r[3] for r in rows], np.int64), window)
-            whole = np.array([r[2] > 1 for r in rows])
-            low, high = np.where(whole, 0, low), np.where(whole, [len(r[4]) for r in rows], high)
-            return pa.record_batch({"name": owners, "content": np.array([r[1] for r in rows], np.int64),
-                                    "low": low.astype(np.int32), "high": high.astype(np.int32)})
-
-        for batch in batches:
-            held += zip(*(c.to_pylist() for c in batch.columns))
-            if sum(len(r[4]) for r in held) > BYTES_AT_ONCE:
-                last = next((i for i in range(len(held) - 1, 0, -1) if held[i][0] != held[i - 1][0]), 0)
-                if last:
-                    yield done(held[:last])
-                    held = held[last:]
-        if held:
-            yield done(held)
-
-    any_crowded = bool(crowded.value.any())
-    judged = (different(found.where(~is_crowded("name")) if any_crowded else found).repartition("name").sortWithinPartitions("name")
-              .mapInArrow(compare, "name long, content long, low int, high int").where("high > low"))
-    if any_crowded:
-        judged = judged.unionByName(repeated_windows(different(found.where(is_crowded("name"))), window))
-    return stored(found.select("name", digest, "id", "tag", "start").join(judged, ["name", "content"]).select(
+    judged = shared_by_others(found.select("name", F.lit(1).cast("long").alias("copies"), "anchor", "piece"), window)
+    return stored(found.select("name", F.xxhash64("piece").alias("content"), "id", "tag", "start").join(judged, ["name", "content"]).select(
         "id", "tag", (F.col("start") + F.col("low")).alias("start"), (F.col("high") - F.col("low")).alias("length")), "repeats")
 
 

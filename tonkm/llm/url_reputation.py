@@ -1,16 +1,20 @@
 """URL filter: a curated rule list, and host reputation where no rule fits.
 
-Pages that a rule decides are labelled outcomes. A host's rate of blocked pages
-is shrunk towards its registered domain's, that towards its suffix's, and that
+A list that names a host has looked at it: pages it blocks there are labelled as
+blocked, and those it allows or leaves alone as allowed. A host's rate of blocked
+pages is shrunk towards its registered domain's, that towards its suffix's, and that
 towards the overall rate, each through a beta-binomial prior whose strength is
-estimated from the data (empirical Bayes). A host is blocked only when the lower
-posterior bound of its blocked rate is above one half: little evidence never
-blocks a host.
+estimated from the data (empirical Bayes). What is uncertain about a group stays
+uncertain for those below it. A host is blocked only when the lower posterior bound
+of its blocked rate is above one half: little evidence never blocks a host, and a
+suffix without labelled pages gives none.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -25,8 +29,11 @@ class UrlRule:
     pattern: str
 
     def fits(self, host: Column, path: Column) -> Column:
-        rule_host, _, rest = self.pattern.partition("/")
-        return ((host == rule_host) | host.endswith("." + rule_host)) & path.startswith("/" + rest)
+        return self.covers(host) & path.startswith("/" + self.pattern.partition("/")[2])
+
+    def covers(self, host: Column) -> Column:
+        rule_host = self.pattern.partition("/")[0]
+        return (host == rule_host) | host.endswith("." + rule_host)
 
 
 @dataclass(frozen=True)
@@ -81,12 +88,26 @@ def _strength(children: DataFrame, config: ReputationConfig) -> float:
     return most if correlation <= 1 / (most + 1) else max(least, 1 / correlation - 1)
 
 
+def _posterior(level: DataFrame, config: ReputationConfig) -> tuple[Column, Column]:
+    """Mean and variance of each group's blocked rate.
+
+    ``level`` has pages ``n``, blocked pages ``bad``, and the parent's mean ``prior`` and
+    variance ``doubt``, which adds to how much groups differ from their parent.
+    """
+    mean = F.col("prior")
+    spread = mean * (1 - mean)
+    strength = F.greatest(spread / (F.col("doubt") + spread / (_strength(level, config) + 1)) - 1, F.lit(config.strengths[0] / 10))
+    a, b = F.col("bad") + strength * mean, F.col("n") - F.col("bad") + strength * (1 - mean)
+    return a / (a + b), a * b / ((a + b + 1) * (a + b) ** 2)
+
+
 def host_reputation(outcomes: DataFrame, config: ReputationConfig = ReputationConfig()) -> DataFrame:
     """One row per host of ``outcomes`` (host, blocked boolean; null: not labelled).
 
     Returns host, labelled pages, posterior ``blocked_rate`` and its lower bound
-    ``blocked_at_least``. Hosts without labelled pages get their domain's rate,
-    and so on upwards. An empty table gives no rows.
+    ``blocked_at_least``, which is 0 where the suffix has no labelled page. Hosts
+    without labelled pages get their domain's rate, and so on upwards. An empty table
+    gives no rows.
     """
     suffix, domain = _suffix_and_domain(F.col("host"), config)
     hosts = (outcomes.groupBy("host")
@@ -94,20 +115,17 @@ def host_reputation(outcomes: DataFrame, config: ReputationConfig = ReputationCo
              .select("host", domain.alias("domain"), suffix.alias("suffix"), "n", "bad")
              .checkpoint())
     total = hosts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
-    overall = ((total.bad or 0) + 1) / ((total.n or 0) + 2)
+    pages, overall = (total.n or 0) + 2, ((total.bad or 0) + 1) / ((total.n or 0) + 2)
 
     sums = (F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    level = hosts.groupBy("suffix").agg(*sums).withColumn("prior", F.lit(overall))
+    level = hosts.groupBy("suffix").agg(*sums).select(
+        "*", F.lit(overall).alias("prior"), F.lit(overall * (1 - overall) / (pages + 1)).alias("doubt"), (F.col("n") > 0).alias("known"))
     for key, below in (("suffix", hosts.groupBy("domain", "suffix").agg(*sums)), ("domain", hosts)):
-        k = _strength(level, config)
-        rate = (F.col("bad") + k * F.col("prior")) / (F.col("n") + k)
-        level = below.join(level.select(key, rate.alias("prior")), key)
-    k = _strength(level, config)
-    a = F.col("bad") + k * F.col("prior")
-    b = F.col("n") - F.col("bad") + k * (1 - F.col("prior"))
-    deviation = F.sqrt(a * b / ((a + b + 1) * (a + b) ** 2))
-    return level.select("host", F.col("n").alias("labelled"), (a / (a + b)).alias("blocked_rate"),
-                        (a / (a + b) - config.z * deviation).alias("blocked_at_least"))
+        mean, variance = _posterior(level, config)
+        level = below.join(level.select(key, mean.alias("prior"), variance.alias("doubt"), "known"), key)
+    mean, variance = _posterior(level, config)
+    bound = F.when(F.col("known"), mean - config.z * F.sqrt(variance)).otherwise(0.0)
+    return level.select("host", F.col("n").alias("labelled"), mean.alias("blocked_rate"), bound.alias("blocked_at_least"))
 
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule], config: ReputationConfig = ReputationConfig(),
@@ -124,7 +142,8 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], config: ReputationConfig
     parts = pages.select(F.col(id_col), host.alias("host"), path.alias("path"))
     judged = parts.withColumn("_rule", longest_rule(F.col("host"), F.col("path"), rules) if rules else
                               F.lit(None).cast("struct<rule:string,verdict:string>"))
-    outcomes = judged.select("host", (F.col("_rule.verdict") == "block").alias("blocked"))
+    looked_at = reduce(or_, [rule.covers(F.col("host")) for rule in rules], F.lit(False))
+    outcomes = judged.select("host", F.when(looked_at, F.coalesce(F.col("_rule.verdict") == "block", F.lit(False))).alias("blocked"))
     own = F.when(F.col("blocked_at_least") > config.block_above, "block").otherwise("allow")
     return judged.join(host_reputation(outcomes, config), "host", "left").select(
         id_col, "host", "path", F.col("_rule.rule").alias("rule"),

@@ -15,6 +15,8 @@ def test_the_grammar_tells_kinds_of_clauses_apart():
     assert kinds("we will kill you") == {MENACE: 1} and kinds("we never kill you") == {} and kinds("time to kill") == {}
     assert kinds("azorb") == {} and kinds(None) == {} and kinds("") == {}
     assert kinds("zorb. you zorb\nzorb zorb") == {INSULT: 2, AIMED: 1}
+    for far in (10, 300, 500, 5000):
+        assert kinds("you " + "word " * far + "zorb") == {AIMED: 1} and kinds("zorb" + " word" * far + " you") == {AIMED: 1}
     assert scorer.score("you zorb") > scorer.score("somebody said zorb") > scorer.score("") > 0
     assert scorer.score("zorb " * 50_000) <= 1
 
@@ -59,6 +61,20 @@ def test_insults_are_learned_and_found_in_unseen_documents(spark):
     assert all((got[i] >= 0.5) == (i % 6 == 0) for i in range(600))
 
 
+def test_threats_are_learned_from_where_a_person_follows(spark):
+    # Made-up texts: "vort" is harmless unless somebody is its target.
+    rng, rows = random.Random(8), []
+    word = lambda: "".join(rng.choice("aeioubdklmn") for _ in range(rng.randint(3, 8)))
+    for i in range(600):
+        text = [word(), "you"] * 4 + [word() for _ in range(20)] + ["vorten", *(["you"] if i % 4 == 0 else [word() for _ in range(4)])] + [word() for _ in range(5)]
+        rows.append((i, " ".join(text), int(i % 4 == 0)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scorer = learn(frame.drop("toxic"), frame.drop("text"), frame.doc_id % 5 != 0)
+    assert scorer().class_of("vorten") == "t" and not scorer().class_of("kill") == "i"
+    got = {r.doc_id: r.score for r in score_texts(frame.select("doc_id", "text"), scorer).collect()}
+    assert all((got[i] >= 0.5) == (i % 4 == 0) for i in range(600))
+
+
 def test_odd_rows_and_missing_labels(spark):
     docs, labels = made_up(spark)
     odd = spark.createDataFrame([(1, None, "x"), (1, "", "x"), (None, "grulf", "x")], docs.schema)

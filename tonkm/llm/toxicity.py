@@ -9,7 +9,8 @@ these has a weight learned from labelled documents.
 
 The insults are word beginnings learned from labelled documents too, in whatever
 language these are. A beginning counts once for each word it follows, so a
-passage copied into many documents proves nothing.
+passage copied into many documents proves nothing. Threats beyond a few known words
+are learned in the same way, but only from where a person follows.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ THREATS = """kill kills killing hurt destroy burn töten umbringen verletzen ver
 blesser détruire""".split()
 
 WORD = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)?")
-CLAUSE_END = ".,;:!?\n"
+CLAUSE_END = re.compile(r"[.,;:!?\n]")
 OTHER, INSULT, THREAT, PERSON, NEGATION, REPORT = "oitpnr"
 #: What the composed machine adds: an aimed, denied or reported insult, and an aimed threat.
 AIMED, DENIED, QUOTED, MENACE = "adqm"
@@ -98,24 +99,25 @@ def grammar() -> Transducer:
 class Scorer:
     """Finds the clauses with an insult or threat and runs the grammar over each."""
 
-    def __init__(self, stems: list[str], weights: dict[str, float], clean: float) -> None:
+    def __init__(self, stems: list[str], weights: dict[str, float], clean: float, threats: list[str] | None = None) -> None:
         self.weights, self.clean, self.machine = weights, clean, grammar().arcs
         self.classes = {w: c for c, ws in ((PERSON, PERSONS), (NEGATION, NEGATIONS), (REPORT, REPORTS), (THREAT, THREATS)) for w in ws}
-        self.stems, self.lengths = set(stems), sorted({len(s) for s in stems})
+        self.stems = dict.fromkeys(threats or [], THREAT) | dict.fromkeys(stems, INSULT)
+        self.lengths = sorted({len(s) for s in self.stems})
         starts = [re.escape(s) for s in sorted(self.stems)] + [re.escape(t) + r"\b" for t in THREATS]
         self.found = re.compile(r"\b(?:" + "|".join(starts) + ")")
 
     def class_of(self, word: str) -> str:
-        return INSULT if any(word[:n] in self.stems for n in self.lengths) else self.classes.get(word, OTHER)
+        return next((self.stems[word[:n]] for n in self.lengths if word[:n] in self.stems), None) or self.classes.get(word, OTHER)
 
     def clauses(self, text: str) -> Iterator[str]:
         """The classes the grammar gives for each clause that holds an insult or a threat."""
         text, at = text.lower(), 0
         while (match := self.found.search(text, at)) is not None:
-            start = max(text.rfind(c, 0, match.start()) for c in CLAUSE_END) + 1 if match.start() < 2000 else \
-                max(max(text.rfind(c, match.start() - 2000, match.start()) for c in CLAUSE_END) + 1, at)
-            ends = [e for c in CLAUSE_END if (e := text.find(c, match.end(), match.end() + 2000)) >= 0]
-            at = min(ends, default=min(len(text), match.end() + 2000))
+            # The last clause ended at ``at``, so each is read once, however long it is.
+            start = max((end.end() for end in CLAUSE_END.finditer(text, at, match.start())), default=at)
+            end = CLAUSE_END.search(text, match.end())
+            at = end.start() if end else len(text)
             state, out = 0, ""
             for word in WORD.findall(text, start, at):
                 state, made = self.machine[state, self.class_of(word)]
@@ -141,11 +143,17 @@ def _labelled(docs: DataFrame, labels: DataFrame, usable: Column, config: Toxici
     return stored(docs.join(F.broadcast(picked), F.col(id_col) == F.col("_id")).select("toxic", text_or_empty(text_col).alias("text")), "toxicity-sample")
 
 
-def learn_stems(sample: DataFrame, config: ToxicityConfig = ToxicityConfig()) -> list[str]:
-    """Word beginnings found almost only in toxic documents (columns toxic, text)."""
+def learn_stems(sample: DataFrame, config: ToxicityConfig = ToxicityConfig(), before_persons: bool = False) -> list[str]:
+    """Word beginnings found almost only in toxic documents (columns toxic, text).
+
+    With ``before_persons`` only words count that have a person among the next three.
+    """
     words = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{M}]+"), lambda w: w != "")
     before = lambda ws: F.transform(ws, lambda w, i: F.struct(w.alias("w"), F.xxhash64(F.get(ws, i - 1)).alias("before")))
-    each = sample.select("toxic", words.alias("ws")).select("toxic", F.explode(before(F.col("ws"))).alias("x")).select("toxic", "x.w", "x.before")
+    persons = F.array(*map(F.lit, PERSONS))
+    near = lambda ws: F.filter(before(ws), lambda x, i: F.arrays_overlap(F.slice(ws, i + 2, 3), persons))
+    each = (sample.select("toxic", words.alias("ws")).select("toxic", F.explode((near if before_persons else before)(F.col("ws"))).alias("x"))
+            .select("toxic", "x.w", "x.before"))
     stems = F.array_distinct(F.array(*[F.substring("w", 1, n) for n in config.stem_lengths]))
     counts = (F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("good"))
     rough = each.groupBy("w").agg(*counts).withColumn("stem", F.explode(stems)).groupBy("stem").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
@@ -178,10 +186,11 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column | None = None, conf
     """
     sample = _labelled(docs, labels, F.lit(True) if usable is None else usable, config, id_col, text_col)
     stems = learn_stems(sample, config)
+    threats = [t for t in learn_stems(sample, config, before_persons=True) if not t.startswith(tuple(stems)) and not any(s.startswith(t) for s in stems)]
     kinds = "".join(ASSUMED)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(stems, {}, 0)
+        scorer = Scorer(stems, {}, 0, threats)
         for batch in batches:
             gravest = [next((k for k in (MENACE, AIMED, INSULT, QUOTED, DENIED) if k in found), "")
                        for found in (scorer.kinds(t.as_py()) for t in batch.column(1))]
@@ -191,7 +200,7 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column | None = None, conf
                     sample.select("toxic", "text").mapInArrow(count, "toxic int, kind string").groupBy("kind", "toxic").count().collect()})
     weights = {k: (seen[k, 1] + ASSUMED[k][0]) / (seen[k, 1] + seen[k, 0] + sum(ASSUMED[k])) for k in kinds}
     clean = min(0.4, (seen["", 1] + 0.1) / (seen["", 1] + seen["", 0] + 10))
-    return lambda: Scorer(stems, weights, clean)
+    return lambda: Scorer(stems, weights, clean, threats)
 
 
 def score_texts(docs: DataFrame, scorer: Callable[[], Scorer], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -50,6 +50,14 @@ def test_taken_words_meet_targets_and_reruns_agree(spark):
     assert key(rows) == key(again.collect())
 
 
+def test_tiny_sources_get_their_words(spark):
+    rows = [(i, "word " * 50, "big") for i in range(400)] + [(900, "a few words that are all there is of it", "small"), (901, "one", "tiny"), (902, None, "void")]
+    plan = mix_plan(spark.createDataFrame(rows, "doc_id long, text string, source string"), MixConfig(weights=(1,))).collect()
+    taken = {s: (sum(r.taken for r in plan if r.source == s), next(r.target for r in plan if r.source == s)) for s in ("big", "small", "tiny", "void")}
+    assert taken["small"] == (30, 30.0) and taken["tiny"] == (3, 3.0) and taken["void"] == (0, 0.0)
+    assert abs(taken["big"][0] - taken["big"][1]) <= 1
+
+
 def test_the_mix_holds_the_taken_words_as_they_were(spark):
     docs = documents(spark)
     taken = {}

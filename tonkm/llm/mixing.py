@@ -24,9 +24,10 @@ class MixConfig:
     weights: tuple[float, ...] = (5, 2, 1)   # by order of sources, repeating
     share: float = 1.0                       # words of the mix per word of the input
     most_repeats: int = 3
-    block_words: int = 64
-    shard_words: int = 2_000_000             # a shard has about so many words ...
-    most_shards: int = 4096                  # ... and more where there would be more shards
+    block_words: int = 64                    # fewer where a source's target is under ``least_blocks`` of them
+    least_blocks: int = 8
+    shard_words: int = 1_000_000             # a shard has about so many words ...
+    most_shards: int = 1 << 16               # ... and more where there would be more shards
     seed: int = 7
 
 
@@ -105,7 +106,7 @@ def mix_plan(docs: DataFrame, config: MixConfig = MixConfig(), id_col: str = "do
               .groupBy(sources.s, F.pmod("f", "shards").alias("shard")).agg(F.sum("size").alias("size")).collect()):
         per_shard[r.s][r.shard] = r.size
 
-    block = config.block_words
+    block = max(1, min(config.block_words, int(min((t for t in wanted if t > 0), default=0)) // config.least_blocks))
     quotas = sainte_lague(wanted, round(sum(wanted) / block), [config.most_repeats * n // block for n in sizes])
     rows = []
     for s, n, t, quota in zip(names, sizes, wanted, quotas):

@@ -146,40 +146,41 @@ def repeated_stretches(docs: DataFrame, window: int = 20, id_col: str = "doc_id"
                 name, first, n = stretches(words, counts, window)
                 keep = passes(bitmap.value, name)
                 name, first, n = name[keep], first[keep], n[keep]
-                starts, digest = np.cumsum(counts) - counts, RangeDigests(words)
+                starts, digest, other = np.cumsum(counts) - counts, RangeDigests(words), RangeDigests(mixed_bits(words, 17))
                 text = np.searchsorted(starts + counts, first, "right")
                 each = spread(first, n)
                 parts.append((name, digest.of(first, first + n + window - 1), ids[row + text], tags[row + text],
-                              (first - starts[text]).astype(np.int32), n.astype(np.int32), digest.of(each, each + window)))
-            name, content, own, tag, start, n, keys = (np.concatenate(c) for c in zip(*parts))
+                              (first - starts[text]).astype(np.int32), n.astype(np.int32), digest.of(each, each + window), other.of(each, each + window)))
+            name, content, own, tag, start, n, *keys = (np.concatenate(c) for c in zip(*parts))
             again, spare = all_but_first([name, content], own, tag, start)
-            keys = keys[np.repeat(~again & ~spare, n)].view(np.int64)
+            first = np.repeat(~again & ~spare, n)
             name, content, own, tag, start, n, again = (c[~spare] for c in (name, content, own, tag, start, n, again))
-            keys = pa.ListArray.from_arrays(np.r_[0, np.cumsum(np.where(again, 0, n))].astype(np.int32), keys)
+            keys, others = (pa.ListArray.from_arrays(np.r_[0, np.cumsum(np.where(again, 0, n))].astype(np.int32), k[first].view(np.int64)) for k in keys)
             salt = np.where(again, np.arange(1, len(again) + 1), 0).astype(np.int32)
             yield pa.record_batch({"name": name.view(np.int64), "content": content.view(np.int64), "salt": salt,
-                                   "id": own, "tag": tag, "start": start, "n": n, "keys": keys})
+                                   "id": own, "tag": tag, "start": start, "n": n, "keys": keys, "others": others})
 
     # Settled stretches have a salt, so that many copies of one do not meet in a task.
     # Repeated rows share id, tag and start, hence the rank: none of them comes after the other.
-    found = source.mapInArrow(shared, "name long, content long, salt int, id long, tag int, start int, n int, keys array<long>")
+    found = source.mapInArrow(shared, "name long, content long, salt int, id long, tag int, start int, n int, keys array<long>, others array<long>")
     rank = F.rank().over(Window.partitionBy("name", "content", "salt").orderBy("id", "tag", "start"))
     is_first = (F.col("rank") == 1) & (F.col("salt") == 0)
     marked = stored(found.withColumn("rank", rank).select(
-        "id", "tag", "start", "n", is_first.alias("is_first"), F.when(is_first, F.col("keys")).alias("keys")), "stretches")
+        "id", "tag", "start", "n", is_first.alias("is_first"), *[F.when(is_first, F.col(c)).alias(c) for c in ("keys", "others")]), "stretches")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Single windows of the first stretches, again settled within the batch where possible."""
         for batch in batches:
             own, tag, start, n = (c.to_numpy() for c in batch.columns[:4])
-            own, tag, start, key = np.repeat(own, n), np.repeat(tag, n), spread(start, n).astype(np.int32), batch.column(4).flatten().to_numpy()
-            again, spare = all_but_first([key], own, tag, start)
+            own, tag, start = np.repeat(own, n), np.repeat(tag, n), spread(start, n).astype(np.int32)
+            key, other = (c.flatten().to_numpy() for c in batch.columns[4:])
+            again, spare = all_but_first([key, other], own, tag, start)
             salt = np.where(again, np.arange(1, len(again) + 1), 0).astype(np.int32)
-            yield pa.record_batch({"key": key, "salt": salt, "id": own, "tag": tag, "start": start}).filter(pa.array(~spare))
+            yield pa.record_batch({"key": key, "other": other, "salt": salt, "id": own, "tag": tag, "start": start}).filter(pa.array(~spare))
 
-    rank = F.rank().over(Window.partitionBy("key", "salt").orderBy("id", "tag", "start"))
-    later = (marked.where("is_first").select("id", "tag", "start", "n", "keys")
-             .mapInArrow(windows, "key long, salt int, id long, tag int, start int")
+    rank = F.rank().over(Window.partitionBy("key", "other", "salt").orderBy("id", "tag", "start"))
+    later = (marked.where("is_first").select("id", "tag", "start", "n", "keys", "others")
+             .mapInArrow(windows, "key long, other long, salt int, id long, tag int, start int")
              .withColumn("rank", rank).where("rank > 1 or salt > 0").select("id", "tag", "start", F.lit(window).alias("length")))
     again = marked.where("not is_first").select("id", "tag", "start", (F.col("n") + window - 1).alias("length"))
     return stored(again.unionByName(later), "repeats")

@@ -141,28 +141,35 @@ def repeated_stretches(docs: DataFrame, window: int = 20, id_col: str = "doc_id"
         """Stretches with shared names. What repeats an earlier one of the batch is settled here."""
         for batch in batches:
             ids, tags = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            parts = []
+            parts, sources = [], []
             for row, _, words, counts in _portions(batch.column(2)):
                 name, first, n = stretches(words, counts, window)
                 keep = passes(bitmap.value, name)
                 name, first, n = name[keep], first[keep], n[keep]
-                starts, digest, other = np.cumsum(counts) - counts, RangeDigests(words), RangeDigests(mixed_bits(words, 17))
+                starts = np.cumsum(counts) - counts
                 text = np.searchsorted(starts + counts, first, "right")
-                each = spread(first, n)
-                parts.append((name, digest.of(first, first + n + window - 1), ids[row + text], tags[row + text],
-                              (first - starts[text]).astype(np.int32), n.astype(np.int32), digest.of(each, each + window), other.of(each, each + window)))
-            name, content, own, tag, start, n, *keys = (np.concatenate(c) for c in zip(*parts))
+                parts.append((name, RangeDigests(words).of(first, first + n + window - 1), ids[row + text], tags[row + text],
+                              (first - starts[text]).astype(np.int32), n.astype(np.int32)))
+                sources.append((words, first))
+            name, content, own, tag, start, n = (np.concatenate(c) for c in zip(*parts))
             again, spare = all_but_first([name, content], own, tag, start)
-            first = np.repeat(~again & ~spare, n)
+            # Only the first stretches need digests of their single windows: 96 bits each.
+            fresh, keys, others, at = ~again & ~spare, [], [], 0
+            for words, first in sources:
+                new, count = fresh[at:at + len(first)], n[at:at + len(first)].astype(np.int64)
+                each, at = spread(first[new], count[new]), at + len(first)
+                keys.append(RangeDigests(words).of(each, each + window).view(np.int64))
+                others.append((RangeDigests(mixed_bits(words, 17)).of(each, each + window) >> np.uint64(32)).astype(np.uint32).view(np.int32))
             name, content, own, tag, start, n, again = (c[~spare] for c in (name, content, own, tag, start, n, again))
-            keys, others = (pa.ListArray.from_arrays(np.r_[0, np.cumsum(np.where(again, 0, n))].astype(np.int32), k[first].view(np.int64)) for k in keys)
+            offsets = np.r_[0, np.cumsum(np.where(again, 0, n))].astype(np.int32)
+            keys, others = (pa.ListArray.from_arrays(offsets, np.concatenate(k)) for k in (keys, others))
             salt = np.where(again, np.arange(1, len(again) + 1), 0).astype(np.int32)
             yield pa.record_batch({"name": name.view(np.int64), "content": content.view(np.int64), "salt": salt,
                                    "id": own, "tag": tag, "start": start, "n": n, "keys": keys, "others": others})
 
     # Settled stretches have a salt, so that many copies of one do not meet in a task.
     # Repeated rows share id, tag and start, hence the rank: none of them comes after the other.
-    found = source.mapInArrow(shared, "name long, content long, salt int, id long, tag int, start int, n int, keys array<long>, others array<long>")
+    found = source.mapInArrow(shared, "name long, content long, salt int, id long, tag int, start int, n int, keys array<long>, others array<int>")
     rank = F.rank().over(Window.partitionBy("name", "content", "salt").orderBy("id", "tag", "start"))
     is_first = (F.col("rank") == 1) & (F.col("salt") == 0)
     marked = stored(found.withColumn("rank", rank).select(
@@ -180,7 +187,7 @@ def repeated_stretches(docs: DataFrame, window: int = 20, id_col: str = "doc_id"
 
     rank = F.rank().over(Window.partitionBy("key", "other", "salt").orderBy("id", "tag", "start"))
     later = (marked.where("is_first").select("id", "tag", "start", "n", "keys", "others")
-             .mapInArrow(windows, "key long, other long, salt int, id long, tag int, start int")
+             .mapInArrow(windows, "key long, other int, salt int, id long, tag int, start int")
              .withColumn("rank", rank).where("rank > 1 or salt > 0").select("id", "tag", "start", F.lit(window).alias("length")))
     again = marked.where("not is_first").select("id", "tag", "start", (F.col("n") + window - 1).alias("length"))
     return stored(again.unionByName(later), "repeats")

@@ -92,3 +92,10 @@ SELECT of AS month, file_name, (SELECT count(*) FROM stored s WHERE s.of = books
 FROM books LEFT JOIN removed r USING (of) LEFT JOIN added a USING (of)
 WHERE of IN (SELECT of FROM stored)
 """
+
+CORRIDOR_INFLUENCE_SQL = INDEX_CHAIN_SQL + """
+, moves AS (SELECT month, corridor, log_change, factor FROM resid WHERE log_change IS NOT NULL)
+SELECT m.month, m.corridor, any_value(m.log_change) AS log_change, any_value(m.factor) AS factor,
+  median(o.log_change) AS factor_without, any_value(m.factor) - median(o.log_change) AS influence
+FROM moves m LEFT JOIN moves o ON o.month = m.month AND o.corridor <> m.corridor GROUP BY m.month, m.corridor
+"""

@@ -2,7 +2,8 @@
 
 Document counts, lengths and document frequencies are taken over the whole corpus,
 so scores of all shards compare and the best of each shard merge exactly. Scores
-are whole numbers inside, which makes the bounds of WAND exact as well.
+are whole numbers inside, small enough for floats to add up exactly, which makes the
+bounds of WAND exact as well.
 
 Texts are split into words once. A shard is whatever documents a task reads
 together, so postings are never shuffled. Queries come to the shards in blocks of
@@ -26,7 +27,9 @@ from tonkm.llm.common import stored
 from tonkm.llm.shared_names import bitmap_of, passes, spread
 
 BLOCK = 64
-UNIT = 1_000_000  # a weight of 1; scores are products of two weights
+COMMON = 12       # words in more than one document in so many are common in a shard
+POSTINGS = 2_000_000  # about so many postings are added up together
+UNIT = 1 << 15    # a weight of 1; scores are products of two weights, and 100,000 of them stay below 2 ** 53
 
 
 @dataclass(frozen=True)
@@ -106,69 +109,74 @@ class QueryBlock:
 
 
 class ShardIndex:
-    """Postings of one shard, with the best weight of each word in the shard and in each block of documents.
+    """Postings of one shard, with the best weight of each common word in each block of documents.
 
-    Postings are (term, row, weight); ``ids`` has the document of each row and
-    ``n_terms`` is the number of terms there are.
+    Postings are (term, row, weight), each term and row once; ``ids`` has the document of
+    each row and ``n_terms`` is the number of terms there are. Common words have a weight
+    for most documents, so theirs are kept as a table of words by documents.
     """
 
     def __init__(self, ids: np.ndarray, n_terms: int, terms: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> None:
-        order = np.lexsort((rows, terms))
-        self.ids, self.rows, self.weights = ids, rows[order], weights[order]
+        self.ids, self.n_blocks = ids, -(-len(ids) // BLOCK)
+        common = np.flatnonzero(np.bincount(terms, minlength=n_terms) * COMMON > len(ids))
+        self.column = np.full(n_terms, -1)
+        self.column[common] = np.arange(len(common))
+        column = self.column[terms]
+        self.common = np.zeros((len(common), self.n_blocks * BLOCK))
+        self.common[column[column >= 0], rows[column >= 0]] = weights[column >= 0]
+        self.best = self.common.reshape(len(common), self.n_blocks, BLOCK).max(axis=2)
+        terms, rows, weights = (x[column < 0] for x in (terms, rows, weights))
+        order = np.argsort(terms, kind="stable")
+        self.rows, self.weights = rows[order], weights[order].astype(float)
         self.starts = np.searchsorted(terms[order], np.arange(n_terms + 1))
-        self.best = np.zeros(n_terms, np.int64)
-        held = np.flatnonzero(np.diff(self.starts))
-        if len(held):
-            self.best[held] = np.maximum.reduceat(self.weights, self.starts[held])
-        self.edges = np.arange(0, len(ids) + BLOCK, BLOCK)
-        self.blocks: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-    def blocks_of(self, term: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where each block's postings of a term begin, and the best weight in each block."""
-        if term not in self.blocks:
-            a, b = self.starts[term], self.starts[term + 1]
-            cuts = a + np.searchsorted(self.rows[a:b], self.edges)
-            best, held = np.zeros(len(cuts) - 1, np.int64), np.flatnonzero(np.diff(cuts))
-            best[held] = np.maximum.reduceat(self.weights[:b], cuts[held])
-            self.blocks[term] = cuts, best
-        return self.blocks[term]
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, bar: int = 0, leave_out: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best documents above ``bar``, higher scores first and smaller ids first among equals.
+    def scores(self, query: np.ndarray, terms: np.ndarray, weights: np.ndarray, bars: np.ndarray) -> np.ndarray:
+        """Scores of all documents for a few queries; those that can't be above a query's bar may lack a part.
 
-        The most promising blocks are scored first, as many as hold k documents;
-        then only blocks whose words together can still reach the k-th score.
+        ``query`` says to which query each term belongs. Rare words are added up first. The
+        lists of common words are read only in blocks where they can still lift a document over the bar.
         """
-        here = self.best[terms] > 0
-        terms, weights = terms[here], weights[here]
-        ids, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        if not len(terms):
-            return ids, scores
-        cuts, best = (np.stack(x) for x in zip(*map(self.blocks_of, terms.tolist())))
-        bounds = weights @ best
-        live = np.flatnonzero(bounds > bar)
-        live = live[np.argsort(-bounds[live], kind="stable")]
-        size = 1 + k // BLOCK
-        while len(live):
-            now, live = np.sort(live[:size]), live[size:]
-            total = np.zeros(len(self.ids), np.int64)
-            n = cuts[:, now + 1] - cuts[:, now]
-            at = spread(cuts[:, now].ravel(), n.ravel())
-            np.add.at(total, self.rows[at], np.repeat(weights, n.sum(axis=1)) * self.weights[at])
-            found = np.flatnonzero(total > bar)
-            found = found[self.ids[found] != leave_out] if leave_out is not None else found
-            ids, scores = np.r_[ids, self.ids[found]], np.r_[scores, total[found]]
-            order = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[order], scores[order]
-            if len(ids) == k:
-                bar = max(bar, int(scores[-1]) - 1)  # an equal score with a smaller id still counts
-            live = live[bounds[live] > bar]
-            size *= 8
-        return ids, scores
+        column, n = self.column[terms], self.starts[terms + 1] - self.starts[terms]
+        at = spread(self.starts[terms], n)
+        place = np.repeat(query * (self.n_blocks * BLOCK), n) + self.rows[at]
+        total = np.bincount(place, np.repeat(weights, n) * self.weights[at], len(bars) * self.n_blocks * BLOCK)
+        total = total.astype(float, copy=False).reshape(len(bars), self.n_blocks, BLOCK)
+        asked = np.zeros((len(bars), len(self.common)))
+        asked[query[column >= 0], column[column >= 0]] = weights[column >= 0]
+        live = total.max(axis=2) + asked @ self.best > bars[:, None]
+        for block in np.flatnonzero(live.any(axis=0)).tolist():
+            able = np.flatnonzero(live[:, block])
+            total[able, block] += asked[able] @ self.common[:, block * BLOCK:(block + 1) * BLOCK]
+        return total.reshape(len(bars), -1)[:, :len(self.ids)]
+
+    def best_above(self, scores: np.ndarray, k: int, bar: int, leave_out: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the k best documents above ``bar``, higher scores first and smaller ids first among equals."""
+        found = np.flatnonzero(scores > bar)
+        found = found[self.ids[found] != leave_out] if leave_out is not None else found
+        if len(found) > k:
+            found = found[scores[found] >= np.partition(scores[found], -k)[-k]]
+        ids, scores = self.ids[found], scores[found].astype(np.int64)
+        order = np.lexsort((ids, -scores))[:k]
+        return ids[order], scores[order]
+
+    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, bar: int = 0, leave_out: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The k best documents for one query."""
+        return self.best_above(self.scores(np.zeros(len(terms), int), terms, weights, np.array([bar]))[0], k, bar, leave_out)
+
+    def search_all(self, asked: QueryBlock, bars: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Place, ids and scores of each query of a block, some queries at a time."""
+        size = np.add.reduceat((self.starts[1:] - self.starts[:-1])[asked.terms], asked.starts[:-1]) + self.n_blocks * BLOCK
+        part = np.cumsum(size) // POSTINGS
+        edges = np.r_[0, np.flatnonzero(np.diff(part)) + 1, len(size)]
+        for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            own = slice(asked.starts[a], asked.starts[b])
+            query = np.repeat(np.arange(b - a), np.diff(asked.starts[a:b + 1]))
+            for q, scores in enumerate(self.scores(query, asked.terms[own], asked.weights[own], bars[a:b]), a):
+                yield q, *self.best_above(scores, k, int(bars[q]), int(asked.ids[q]))
 
 
 def hits(counts: DataFrame, block: QueryBlock, mean: float, config: SearchConfig) -> DataFrame:
-    """Rows (query_id, id, score): each shard's best documents for each query of a block."""
+    """Rows (query_id, id, score), stored: each shard's best documents for each query of a block."""
     shared = counts.sparkSession.sparkContext.broadcast(block)
 
     def index_of(batches: list[pa.RecordBatch]) -> ShardIndex:
@@ -200,18 +208,17 @@ def hits(counts: DataFrame, block: QueryBlock, mean: float, config: SearchConfig
         asked = shared.value
         bars = asked.bars.copy()
         for index in shards(batches):
-            able = np.flatnonzero(np.add.reduceat(index.best[asked.terms] * asked.weights, asked.starts[:-1]) > bars)
             found = []
-            for q in able.tolist():
-                own = slice(asked.starts[q], asked.starts[q + 1])
-                ids, scores = index.search(asked.terms[own], asked.weights[own], config.k, int(bars[q]), int(asked.ids[q]))
+            for q, ids, scores in index.search_all(asked, bars, config.k):
                 if len(ids) == config.k:
-                    bars[q] = max(bars[q], scores[-1] - 1)
+                    bars[q] = max(bars[q], scores[-1] - 1)  # an equal score with a smaller id still counts
                 found.append((np.full(len(ids), asked.ids[q]), ids, scores))
             if found:
                 yield pa.record_batch([pa.array(np.concatenate(c), pa.int64()) for c in zip(*found)], ["query_id", "id", "score"])
 
-    return counts.select("id", "length", "terms", "tfs").mapInArrow(run, "query_id long, id long, score long")
+    found = stored(counts.select("id", "length", "terms", "tfs").mapInArrow(run, "query_id long, id long, score long"), "hits")
+    shared.unpersist()
+    return found
 
 
 def best_of(found: DataFrame, k: int) -> DataFrame:

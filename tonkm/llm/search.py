@@ -28,7 +28,7 @@ from tonkm.llm.shared_names import bitmap_of, passes, spread
 
 BLOCK = 64
 COMMON = 12       # words in more than one document in so many are common in a shard
-POSTINGS = 2_000_000  # about so many postings are added up together
+POSTINGS = 1_000_000  # about so many postings are added up together
 UNIT = 1 << 15    # a weight of 1; scores are products of two weights, and 100,000 of them stay below 2 ** 53
 
 
@@ -104,7 +104,7 @@ class QueryBlock:
         lists = rows.column("terms").combine_chunks()
         starts = lists.offsets.to_numpy() - lists.offsets[0].as_py()
         words, places = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-        weights = rows.column("weights").combine_chunks().flatten().to_numpy()
+        weights = rows.column("weights").combine_chunks().flatten().to_numpy().astype(np.int32)
         return QueryBlock(rows.column("query_id").to_numpy(), words, starts, places.astype(np.int32), weights, np.zeros(len(rows), np.int64))
 
 
@@ -127,7 +127,7 @@ class ShardIndex:
         self.best = self.common.reshape(len(common), self.n_blocks, BLOCK).max(axis=2)
         terms, rows, weights = (x[column < 0] for x in (terms, rows, weights))
         order = np.argsort(terms, kind="stable")
-        self.rows, self.weights = rows[order], weights[order].astype(float)
+        self.rows, self.weights = rows[order].astype(np.int32), weights[order].astype(np.int32)
         self.starts = np.searchsorted(terms[order], np.arange(n_terms + 1))
 
     def scores(self, query: np.ndarray, terms: np.ndarray, weights: np.ndarray, bars: np.ndarray) -> np.ndarray:
@@ -139,7 +139,7 @@ class ShardIndex:
         column, n = self.column[terms], self.starts[terms + 1] - self.starts[terms]
         at = spread(self.starts[terms], n)
         place = np.repeat(query * (self.n_blocks * BLOCK), n) + self.rows[at]
-        total = np.bincount(place, np.repeat(weights, n) * self.weights[at], len(bars) * self.n_blocks * BLOCK)
+        total = np.bincount(place, np.repeat(weights.astype(float), n) * self.weights[at], len(bars) * self.n_blocks * BLOCK)
         total = total.astype(float, copy=False).reshape(len(bars), self.n_blocks, BLOCK)
         asked = np.zeros((len(bars), len(self.common)))
         asked[query[column >= 0], column[column >= 0]] = weights[column >= 0]
@@ -165,7 +165,7 @@ class ShardIndex:
 
     def search_all(self, asked: QueryBlock, bars: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Place, ids and scores of each query of a block, some queries at a time."""
-        size = np.add.reduceat((self.starts[1:] - self.starts[:-1])[asked.terms], asked.starts[:-1]) + self.n_blocks * BLOCK
+        size = np.add.reduceat(np.diff(self.starts).astype(np.int32)[asked.terms], asked.starts[:-1], dtype=np.int64) + self.n_blocks * BLOCK
         part = np.cumsum(size) // POSTINGS
         edges = np.r_[0, np.flatnonzero(np.diff(part)) + 1, len(size)]
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
@@ -187,22 +187,25 @@ def hits(counts: DataFrame, block: QueryBlock, mean: float, config: SearchConfig
         row = np.empty(len(ids), np.int64)
         row[by_length] = np.arange(len(ids))
         terms, tf = lists.flatten().to_numpy(), tfs.flatten().to_numpy()
-        place = np.minimum(np.searchsorted(words, terms), len(words) - 1)
-        asked = np.flatnonzero(words[place] == terms)
-        doc = np.repeat(np.arange(len(ids)), np.diff(lists.offsets.to_numpy()))[asked]
-        tf = tf[asked]
+        place = np.minimum(np.searchsorted(words, terms), len(words) - 1).astype(np.int32)
+        asked = words[place] == terms
+        doc = np.repeat(np.arange(len(ids), dtype=np.int32), np.diff(lists.offsets.to_numpy()))[asked]
+        place, tf = place[asked], tf[asked]
         weight = UNIT * tf * (config.k1 + 1) / (tf + config.k1 * (1 - config.b + config.b * length[doc] / mean))
-        return ShardIndex(ids[by_length], len(words), place[asked], row[doc], np.rint(weight).astype(np.int64))
+        return ShardIndex(ids[by_length], len(words), place, row[doc], np.rint(weight).astype(np.int32))
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[ShardIndex]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             held.append(batch)
             if sum(map(len, held)) >= config.shard_documents:
-                yield index_of(held)
-                held = []
+                index, held = index_of(held), []   # the batches are let go before the search
+                del batch
+                yield index
         if sum(map(len, held)):
-            yield index_of(held)
+            index, held = index_of(held), []
+            batch = None
+            yield index
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = shared.value

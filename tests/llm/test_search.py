@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from tonkm.llm import search
 from tonkm.llm.search import UNIT, SearchConfig, ShardIndex, similar_to
 
 
@@ -72,3 +73,17 @@ def test_all_words_of_a_text_ask(spark):
     rows = [(20, " ".join(rare + common))] + [(100 * k + 1, w) for k, w in enumerate(rare)] + [(100 * k + 7, " ".join(common)) for k in range(12)]
     got = similar_to(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") == 20).orderBy("rank").collect()
     assert [r.doc_id for r in got] == [100 * k + 7 for k in range(10)]
+
+
+def test_shards_give_few_hits_however_many_there_are(spark, monkeypatch):
+    rng, found, hits = random.Random(5), [], search.hits
+    monkeypatch.setattr(search, "hits", lambda *args: found.append(hits(*args)) or found[-1])
+    rows = [(i, " ".join(f"w{int(rng.paretovariate(0.7)) % 500}" for _ in range(40))) for i in range(2000)]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")   # each file is a shard
+    try:
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(40)
+        assert similar_to(docs, F.col("doc_id") % 20 == 0).count() == 100 * 10
+        assert sum(f.count() for f in found) < 100 * 10 * 15
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
